@@ -144,13 +144,13 @@ def calibration_error(sc: DataFrame, group=("model", "task"), n_bins: int = ECE_
     b0 = F.floor(conf * n_bins).cast("int")
     b = (F.when(conf < b0 * step, b0 - 1).when(conf >= (b0 + 1) * step, b0 + 1).otherwise(b0))
     binned = sc.withColumn("_bin", b)
-    tot = sc.groupBy(*group).agg(F.count(F.lit(1)).alias("_N"))
+    tot = sc.groupBy(*group).agg(F.count(F.lit(1)).alias("_total"))
     per_bin = (binned.where((F.col("_bin") >= 0) & (F.col("_bin") < n_bins))
                .groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("_n"),
                                             F.avg((F.col("pred") == F.col("y")).cast("double")).alias("_acc"),
                                             F.avg("confidence").alias("_conf")))
     e = per_bin.join(tot, list(group)).groupBy(*group).agg(
-        F.sum(F.col("_n") / F.col("_N") * F.abs(F.col("_acc") - F.col("_conf"))).alias("ece"))
+        F.sum(F.col("_n") / F.col("_total") * F.abs(F.col("_acc") - F.col("_conf"))).alias("ece"))
     return tot.join(e, list(group), "left").select(*group, F.coalesce(F.col("ece"), F.lit(0.0)).alias("ece"))
 
 

@@ -1,15 +1,14 @@
 """Per-frame surrogate safety metrics: leader lookup, gaps, TTC, DRAC and PSD.
 
-Leaders are found by self-joins on ``(recordingId, frame, leader id)``. Both sides are
-hash-partitioned once on ``(recordingId, frame)``; that partitioning already satisfies
-every leader join (it is a prefix of each join key), so the three lookups add sorts
-but no further shuffle. A frame holds at most the vehicles in view, so the key has no
-heavy hitters.
+Leaders are looked up inside the frame group ``(recordingId, frame)``: one shuffle on
+that key and a per-frame id map replace three self-joins. A frame holds at most the
+vehicles in view, so the key has no heavy hitters, and the busiest recording spreads
+over all of its frames.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.functions.columns import safe_greatest
@@ -19,9 +18,15 @@ FRAME = ("recordingId", "frame")
 LEADER_ROLES = (("B", "precedingId"), ("L", "leftPrecedingId"), ("R", "rightPrecedingId"))
 
 
-def by_frame(df: DataFrame) -> DataFrame:
-    """Hash-partition frame rows by (recordingId, frame) for the leader lookups."""
-    return df.repartition(*FRAME)
+def frame_peers(frames: DataFrame, value_cols) -> Column:
+    """Per row, a map from vehicle id to ``value_cols`` of every vehicle in the same frame.
+
+    One hash partitioning on (recordingId, frame) serves all lookups; the map is built once
+    per frame group, whose size is bounded by the vehicles in view.
+    """
+    w = Window.partitionBy(*FRAME)
+    entry = F.struct(F.col("id").alias("k"), F.struct(*value_cols).alias("v"))
+    return F.map_from_entries(F.collect_list(entry).over(w))
 
 
 def attach_leaders(frames: DataFrame, scope: str = "lane", roles=LEADER_ROLES) -> DataFrame:
@@ -33,31 +38,29 @@ def attach_leaders(frames: DataFrame, scope: str = "lane", roles=LEADER_ROLES) -
     """
     if scope not in ("lane", "recording"):
         raise ValueError("scope is 'lane' or 'recording'")
-    out = frames
+    peers = frame_peers(frames, [F.col("x"), F.col("xVelocity").alias("v"),
+                                 F.col("veh_len").alias("len"), F.col("laneId").alias("lane")])
+    out = frames.withColumn("_peers", peers)
     for prefix, id_col in roles:
-        lead = frames.select(
-            F.col("recordingId").alias("_l_rec"), F.col("frame").alias("_l_frame"),
-            F.col("id").alias("_l_id"), F.col("laneId").alias("_l_lane"),
-            F.col("x").alias(f"{prefix}_lead_x"),
-            F.col("xVelocity").alias(f"{prefix}_lead_v"),
-            F.col("veh_len").alias(f"{prefix}_lead_len"))
-        cond = ((out["recordingId"] == lead["_l_rec"]) & (out["frame"] == lead["_l_frame"])
-                & (out[id_col] == lead["_l_id"]))
+        lead = F.try_element_at(F.col("_peers"), F.col(id_col))
         if scope == "lane":
-            cond = cond & (out["laneId"] == lead["_l_lane"])
-        out = out.join(lead, cond, "left").drop("_l_rec", "_l_frame", "_l_id", "_l_lane")
-    return out
+            lead = F.when(lead["lane"] == F.col("laneId"), lead)
+        out = (out.withColumn(f"_{prefix}", lead)
+               .withColumn(f"{prefix}_lead_x", F.col(f"_{prefix}.x"))
+               .withColumn(f"{prefix}_lead_v", F.col(f"_{prefix}.v"))
+               .withColumn(f"{prefix}_lead_len", F.col(f"_{prefix}.len"))
+               .drop(f"_{prefix}"))
+    return out.drop("_peers")
 
 
 def preceding_velocity(frames: DataFrame) -> DataFrame:
     """Leader's smoothed (``lead_v_s``) and raw (``lead_v_raw``) speed, in any lane."""
-    lead = frames.select(
-        F.col("recordingId").alias("_l_rec"), F.col("frame").alias("_l_frame"),
-        F.col("id").alias("_l_id"),
-        F.col("xVelocity_s").alias("lead_v_s"), F.col("xVelocity").alias("lead_v_raw"))
-    cond = ((frames["recordingId"] == lead["_l_rec"]) & (frames["frame"] == lead["_l_frame"])
-            & (frames["precedingId"] == lead["_l_id"]))
-    return frames.join(lead, cond, "left").drop("_l_rec", "_l_frame", "_l_id")
+    peers = frame_peers(frames, [F.col("xVelocity_s").alias("vs"), F.col("xVelocity").alias("v")])
+    lead = F.try_element_at(F.col("_peers"), F.col("precedingId"))
+    return (frames.withColumn("_peers", peers).withColumn("_lead", lead)
+            .withColumn("lead_v_s", F.col("_lead.vs"))
+            .withColumn("lead_v_raw", F.col("_lead.v"))
+            .drop("_peers", "_lead"))
 
 
 def _sign() -> Column:

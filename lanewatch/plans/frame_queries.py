@@ -135,7 +135,7 @@ def attach_leaders(spark, folder, scope: str = "lane") -> DataFrame:
 def preceding_velocity(spark, folder) -> DataFrame:
     """The leader's smoothed and raw speed in the same frame, in any lane."""
     plan = plan_for(spark, folder)
-    f = safety.preceding_velocity(safety.by_frame(plan.smoothed))
+    f = safety.preceding_velocity(plan.smoothed)
     return f.select(*VF, "precedingId", "lead_v_s", "lead_v_raw")
 
 
@@ -175,7 +175,7 @@ def worst_leader(spark, folder) -> DataFrame:
 def frame_ssm_basic(spark, folder) -> DataFrame:
     """Simple metrics from supplied headway and TTC and the leader's raw speed."""
     plan = plan_for(spark, folder)
-    f = safety.preceding_velocity(safety.by_frame(plan.smoothed))
+    f = safety.preceding_velocity(plan.smoothed)
     return safety.frame_ssm_basic(f, plan.p)
 
 

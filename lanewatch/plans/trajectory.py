@@ -4,10 +4,13 @@
 over the stages is one Spark plan. Shuffles of frame-level data:
 
 1. by vehicle ``(recordingId, id)``: dedupe, smoothing, jerk, in-lane lag, lane stats;
-2. by ``(recordingId, frame)``: the three leader lookups;
+2. by ``(recordingId, frame)``: the three leader lookups, in one per-frame map;
 3. window aggregates on ``(recordingId, laneId, t0)``, each pre-aggregated map-side.
 
-Lane, location and recording tables are small aggregates joined back by key.
+Stages that feed several branches are written once to the shared checkpoint folder
+(``materialize``): the kept recordings and the lane table (a few rows per recording),
+and the per-frame risk table that every window aggregate reads. Without that, each
+branch would re-derive the stage from the raw tracks.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from lanewatch.operators import kinematics as kin
 from lanewatch.operators import safety
 from lanewatch.operators import windows as win
 from lanewatch.params import ABS_TIME_COLUMNS, DEFAULT_PARAMS, WINDOW_COLUMNS, RiskParams
+from lanewatch.session import materialize
 from lanewatch.sources.tables import (TrajectoryTables, scan_recordings, scan_tracks,
                                       scan_vehicle_meta, skipped_recordings)
 
@@ -39,7 +43,7 @@ class TrajectoryPlan:
     # ---- sources -------------------------------------------------------------------
     @cached_property
     def recordings(self) -> DataFrame:
-        return scan_recordings(self.tables)
+        return materialize(scan_recordings(self.tables))
 
     @cached_property
     def skipped(self) -> DataFrame:
@@ -60,7 +64,7 @@ class TrajectoryPlan:
     @cached_property
     def frame_rates(self) -> list[float]:
         """Distinct frame rates of the kept recordings (a handful of values)."""
-        rows = self.tables.recordings.select("frameRate").distinct().collect()
+        rows = self.recordings.select("frameRate").distinct().collect()
         return sorted(r[0] for r in rows if r[0] is not None)
 
     @cached_property
@@ -101,25 +105,33 @@ class TrajectoryPlan:
 
     @cached_property
     def section_lines(self) -> DataFrame:
-        return geo.section_lines(self.lane_direction, self.lane_orientation, self.recordings,
-                                 self.location_anchors, self.p.alpha)
+        return self.lane_table.where(F.col("X_up").isNotNull()).select(
+            "recordingId", "laneId", "locationId", "inc", "X_up", "X_down", "loc_x_up", "loc_x_down")
+
+    @cached_property
+    def lane_table(self) -> DataFrame:
+        """Every lane seen in the tracks: orientation, direction, detector lines (if any),
+        and its recording's duration and frame rate. Small; written once."""
+        lines = geo.section_lines(self.lane_direction, self.lane_orientation, self.recordings,
+                                  self.location_anchors, self.p.alpha)
+        t = (self.lane_orientation.select("recordingId", "laneId", "inc")
+             .join(self.lane_direction.select("recordingId", "laneId", "drivingDirection"),
+                   ["recordingId", "laneId"], "left")
+             .join(lines.drop("inc"), ["recordingId", "laneId"], "left")
+             .join(self.recordings.select("recordingId", "duration", "frameRate"), "recordingId"))
+        return materialize(t)
 
     @cached_property
     def lanes(self) -> DataFrame:
-        """Lanes with detector lines, their direction and the recording duration."""
-        return (self.section_lines
-                .join(self.lane_direction.select("recordingId", "laneId", "drivingDirection"),
-                      ["recordingId", "laneId"])
-                .join(self.recordings.select("recordingId", "duration", "frameRate"), "recordingId"))
+        """Lanes with detector lines and a direction, with the recording duration."""
+        return self.lane_table.where(F.col("X_up").isNotNull() & F.col("drivingDirection").isNotNull())
 
     # ---- frames with geometry --------------------------------------------------------------
     @cached_property
     def aligned(self) -> DataFrame:
         """Vehicle frames with lane sign, aligned speed, detector lines and crossing flags."""
-        orient = self.lane_orientation.select("recordingId", "laneId", "inc")
-        lines = self.section_lines.select("recordingId", "laneId", "X_up", "X_down")
-        f = (self.kinematic.join(orient, ["recordingId", "laneId"], "inner")
-             .join(lines, ["recordingId", "laneId"], "left"))
+        lanes = self.lane_table.select("recordingId", "laneId", "inc", "X_up", "X_down")
+        f = self.kinematic.join(lanes, ["recordingId", "laneId"], "inner")
         return geo.crossing_flags(geo.align_direction(f))
 
     @cached_property
@@ -129,19 +141,23 @@ class TrajectoryPlan:
     # ---- per-frame risk -----------------------------------------------------------------
     @cached_property
     def with_leaders(self) -> DataFrame:
-        return safety.attach_leaders(safety.by_frame(self.aligned), self.p.leader_scope)
+        return safety.attach_leaders(self.aligned, self.p.leader_scope)
 
     @cached_property
     def frame_ssm(self) -> DataFrame:
         return safety.worst_leader(safety.frame_ssm(safety.effective_gap(self.with_leaders, self.p), self.p))
 
     # ---- windows -----------------------------------------------------------------------------
+    @cached_property
+    def window_frames(self) -> DataFrame:
+        """Per-frame risk rows of lanes with detector lines, written once for the window stage."""
+        lanes = self.lanes.select("recordingId", "laneId")
+        return materialize(self.frame_ssm.join(lanes, ["recordingId", "laneId"], "left_semi"))
+
     @cached_property
     def windowed(self) -> DataFrame:
         """Frames of lanes with detector lines, one row per window containing them."""
-        lanes = self.lanes.select("recordingId", "laneId")
-        f = self.frame_ssm.join(lanes, ["recordingId", "laneId"], "left_semi")
-        return win.assign_windows(f, self.p.window_sec, self.p.stride_sec)
+        return win.assign_windows(self.window_frames, self.p.window_sec, self.p.stride_sec)
 
     @cached_property
     def active_windows(self) -> DataFrame:

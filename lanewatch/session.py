@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        d = tempfile.mkdtemp(prefix="lanewatch-")
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the context's checkpoint folder the one the cluster names, and return it."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and continue from the copy.
+
+    Used where a stage feeds several branches of one plan: the branches then read the
+    written rows instead of recomputing the stage, and a lost executor costs a re-read,
+    not a recomputation from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "lanewatch", name, uuid.uuid4().hex)
