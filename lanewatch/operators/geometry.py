@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.operators.quantiles import exact_percentiles
+
 LANE = ("recordingId", "laneId")
 
 
@@ -49,16 +51,19 @@ def lane_orientation(frames: DataFrame) -> DataFrame:
 def recording_extents(raw_tracks: DataFrame, recordings: DataFrame, accuracy: int | None = None) -> DataFrame:
     """1st and 99th percentile of x per recording over all raw rows (repeats count).
 
-    Exact percentiles merge per-task value counts; ``accuracy`` switches to the
-    approximate sketch, whose rank error is at most n / accuracy.
+    Exact percentiles narrow down the order statistics block by block (no recording is
+    ever gathered in one task); ``accuracy`` switches to the approximate sketch, whose
+    rank error is at most n / accuracy.
     """
     x = F.col("x")
+    rec = recordings.select("recordingId", "locationId")
     if accuracy is None:
-        q = F.percentile(x, F.array(F.lit(0.01), F.lit(0.99)))
-    else:
-        q = F.percentile_approx(x, F.array(F.lit(0.01), F.lit(0.99)), int(accuracy))
-    ext = (raw_tracks.where(x.isNotNull()).groupBy("recordingId").agg(q.alias("q")))
-    return (ext.join(recordings.select("recordingId", "locationId"), "recordingId")
+        ext = exact_percentiles(raw_tracks.select("recordingId", "x"), "x", {"x_lo": 0.01, "x_hi": 0.99},
+                                ["recordingId"])
+        return ext.join(rec, "recordingId").select("recordingId", "locationId", "x_lo", "x_hi")
+    q = F.percentile_approx(x, F.array(F.lit(0.01), F.lit(0.99)), int(accuracy))
+    ext = raw_tracks.where(x.isNotNull()).groupBy("recordingId").agg(q.alias("q"))
+    return (ext.join(rec, "recordingId")
             .select("recordingId", "locationId", F.col("q")[0].alias("x_lo"), F.col("q")[1].alias("x_hi")))
 
 

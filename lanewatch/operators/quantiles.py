@@ -1,16 +1,19 @@
-"""Exact weighted percentiles over large groups, without gathering a group in one task.
+"""Exact order statistics over large groups, without gathering a group in one task.
 
-The weighted percentile at q is the first value, in ascending order, whose running
-weight reaches ``q * total``. Over a whole lane of a long recording a group can be very
-large, so the running sum is split into value blocks:
+Both exact percentiles (interpolated between order statistics) and weighted percentiles
+reduce to one question: per group, which is the first value, in ascending order, whose
+cumulative weight reaches a threshold ``t``? (For the r-th order statistic the weight
+is the row count and ``t = r + 1``.) A group may be very large - one recording can hold
+a large share of all rows - so the answer is found by narrowing:
 
 1. equal values are pre-aggregated (a heavy value collapses to one row);
-2. approximate quantile sketches (mergeable, bounded memory) cut each group's value
-   range into ``blocks`` blocks of about equal size;
-3. per-block totals (a small table) give each block's starting offset;
-4. a running sum inside each block, plus its offset, is the exact cumulative weight.
+2. approximate quantile sketches (mergeable, bounded memory) cut each group's distinct
+   values into ``blocks`` blocks; per-block totals (a small table) tell which block
+   holds the threshold and how much weight lies before it;
+3. the rows of that block alone are cut again the same way;
+4. only the rows of the chosen sub-block are ordered, with a running sum.
 
-Only step 4 orders rows, and only within one block.
+So the ordered set is about 1 / blocks^2 of a group's distinct values.
 """
 
 from __future__ import annotations
@@ -18,10 +21,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCKS = 64
+SKETCH_ACCURACY = 10000
+TIE_TOLERANCE = 1e-9
+
+
+def _narrow(rows: DataFrame, keys: list[str], value: str, blocks: int) -> DataFrame:
+    """rows: keys, value, _w, _t (threshold within these rows). Keeps only the rows of the
+    block holding each key's threshold, with ``_t`` made relative to that block."""
+    cuts = [i / blocks for i in range(1, blocks)]
+    sketch = rows.groupBy(*keys).agg(
+        F.percentile_approx(value, F.array(*[F.lit(c) for c in cuts]), SKETCH_ACCURACY).alias("_cuts"))
+    b = (rows.join(sketch, keys).withColumn("_block", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
+         .drop("_cuts"))
+    tot = b.groupBy(*keys, "_block").agg(F.sum("_w").alias("_bw"), F.first("_t").alias("_tt"))
+    w = Window.partitionBy(*keys).orderBy("_block")
+    tot = (tot.withColumn("_end", F.sum("_bw").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("_off", F.col("_end") - F.col("_bw")))
+    chosen = (tot.where(F.col("_end") >= F.col("_tt"))
+              .groupBy(*keys).agg(F.min(F.struct("_block", "_off")).alias("_c"))
+              .select(*keys, F.col("_c._block").alias("_block"), F.col("_c._off").alias("_off")))
+    return (b.join(chosen, [*keys, "_block"])
+            .withColumn("_t", F.col("_t") - F.col("_off")).drop("_block", "_off"))
+
+
+def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame,
+                   blocks: int = BLOCKS) -> DataFrame:
+    """Per group and target: the first value whose cumulative weight reaches ``t``.
+
+    ``per_value``: group columns, ``value`` and its weight ``_w`` (distinct values).
+    ``targets``: group columns, a target id ``_tid`` and threshold ``t``.
+    Returns group columns, ``_tid`` and ``value``; a threshold above the group's total
+    weight finds nothing.
+    """
+    g = list(group)
+    keys = [*g, "_tid"]
+    rows = per_value.join(targets.withColumnRenamed("t", "_t"), g)
+    rows = _narrow(rows, keys, value, blocks)
+    rows = _narrow(rows, keys, value, blocks)
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = rows.withColumn("_cum", F.sum("_w").over(w))
+    return cum.groupBy(*keys).agg(F.min(F.when(F.col("_cum") >= F.col("_t"), F.col(value))).alias(value))
+
+
+def exact_percentiles(df: DataFrame, value: str, qs: dict[str, float], group) -> DataFrame:
+    """Per group: for each output name, the q-th percentile of ``value`` interpolated
+    linearly between order statistics (position q * (n - 1) from 0). NULLs are ignored;
+    repeated values count."""
+    g = list(group)
+    used = df.where(F.col(value).isNotNull())
+    per_value = used.groupBy(*g, value).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    n = per_value.groupBy(*g).agg(F.sum("_w").alias("_n"))
+    parts = []
+    for i, (name, q) in enumerate(qs.items()):
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        parts.append(n.select(*g, F.lit(2 * i).alias("_tid"), (F.floor(pos) + 1).cast("double").alias("t")))
+        parts.append(n.select(*g, F.lit(2 * i + 1).alias("_tid"), (F.ceil(pos) + 1).cast("double").alias("t")))
+    targets = parts[0]
+    for p in parts[1:]:
+        targets = targets.unionByName(p)
+    found = first_reaching(per_value, g, value, targets)
+    wide = found.groupBy(*g).pivot("_tid", list(range(2 * len(qs)))).agg(F.first(value))
+    out = wide.join(n, g)
+    cols = []
+    for i, (name, q) in enumerate(qs.items()):
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        lo, hi = F.col(str(2 * i)), F.col(str(2 * i + 1))
+        cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return out.select(*g, *cols)
+
 
 def weighted_percentiles(df: DataFrame, value: str, weight: str, qs: dict[str, float],
-                         group=("recordingId", "laneId"), blocks: int = 64,
-                         count_name: str = "n_frames") -> DataFrame:
+                         group=("recordingId", "laneId"), count_name: str = "n_frames") -> DataFrame:
     """One row per group: the weighted percentile for each output name in ``qs``.
 
     Rows with a NULL value or a weight not above 0 are dropped first; ``count_name``
@@ -29,28 +100,21 @@ def weighted_percentiles(df: DataFrame, value: str, weight: str, qs: dict[str, f
     """
     g = list(group)
     used = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
-    per_value = used.groupBy(*g, value).agg(F.sum(weight).alias("_w"), F.count(F.lit(1)).alias("_n"))
-    cuts = [i / blocks for i in range(1, blocks)]
-    sketch = used.groupBy(*g).agg(
-        F.percentile_approx(value, F.array(*[F.lit(c) for c in cuts]), 10000).alias("_cuts"))
-    pv = per_value.join(sketch, g, "inner").withColumn(
-        "_block", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
-    block_tot = pv.groupBy(*g, "_block").agg(F.sum("_w").alias("_bw"), F.sum("_n").alias("_bn"))
-    wg = Window.partitionBy(*g).orderBy("_block")
-    offsets = (block_tot
-               .withColumn("_off", F.coalesce(F.sum("_bw").over(wg.rowsBetween(Window.unboundedPreceding, -1)),
-                                              F.lit(0.0)))
-               .withColumn("_total", F.sum("_bw").over(Window.partitionBy(*g)))
-               .withColumn("_count", F.sum("_bn").over(Window.partitionBy(*g)))
-               .select(*g, "_block", "_off", "_total", "_count"))
-    wb = Window.partitionBy(*g, "_block").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (pv.join(offsets, [*g, "_block"], "inner")
-           .withColumn("_cum", F.col("_off") + F.sum("_w").over(wb)))
-    aggs = [F.max("_count").cast("bigint").alias(count_name)]
-    for name, q in qs.items():
-        qq = min(max(float(q), 0.0), 1.0)
-        aggs.append(F.min(F.when(F.col("_cum") >= F.lit(qq) * F.col("_total"), F.col(value))).alias(name))
-    return cum.groupBy(*g).agg(*aggs).select(*g, *qs.keys(), count_name)
+    per_value = used.groupBy(*g, value).agg(F.sum(weight).alias("_w"))
+    tot = used.groupBy(*g).agg(F.sum(weight).alias("_total"), F.count(F.lit(1)).cast("bigint").alias(count_name))
+    names = list(qs)
+    targets = None
+    for i, name in enumerate(names):
+        qq = min(max(float(qs[name]), 0.0), 1.0)
+        # A cumulative sum equal to q * total in exact arithmetic may land a rounding error
+        # below it, depending on the summation order; such near-ties count as reached.
+        t = tot.select(*g, F.lit(i).alias("_tid"),
+                       (F.lit(qq) * F.col("_total") - F.lit(TIE_TOLERANCE) * F.col("_total")).alias("t"))
+        targets = t if targets is None else targets.unionByName(t)
+    found = first_reaching(per_value, g, value, targets)
+    wide = found.groupBy(*g).pivot("_tid", list(range(len(names)))).agg(F.first(value))
+    return (tot.join(wide, g, "left")
+            .select(*g, *[F.col(str(i)).alias(n) for i, n in enumerate(names)], count_name))
 
 
 def lane_weighted_percentiles(df: DataFrame, value: str, weight: str, qs: dict[str, float]) -> DataFrame:

@@ -305,3 +305,20 @@ def run_provenance(spark, folder) -> DataFrame:
 def lane_windows(spark, folder) -> DataFrame:
     """The full 60-column lane-window dataset."""
     return plan_for(spark, folder).lane_windows
+
+
+# ---- the same results in SQL ----------------------------------------------------------------
+LOCATION_ANCHORS_SQL = """
+WITH kept AS (
+  SELECT DISTINCT recordingId, locationId FROM recordings
+  WHERE recordingId IN (SELECT recordingId FROM tracks)
+    AND recordingId IN (SELECT recordingId FROM tracks_meta)),
+ext AS (
+  SELECT t.recordingId, k.locationId,
+         quantile_cont(t.x, 0.01) AS x_lo, quantile_cont(t.x, 0.99) AS x_hi
+  FROM tracks t JOIN kept k USING (recordingId)
+  WHERE t.x IS NOT NULL AND isfinite(t.x)
+  GROUP BY t.recordingId, k.locationId)
+SELECT locationId, median(x_lo) AS x_lo, median(x_hi) AS x_hi, count(*)::BIGINT AS n_recordings
+FROM ext GROUP BY locationId
+"""

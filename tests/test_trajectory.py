@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same, data_dir, duck
 from lanewatch.operators import kinematics as kin
 from lanewatch.operators import safety
 from lanewatch.plans import frame_queries as fq
@@ -65,3 +65,40 @@ def test_scan_tracks_renames_supplied_columns(spark):
     cols = fq.scan_tracks(spark, data_dir("sf0.001")).columns
     assert tuple(cols) == TRACK_COLUMNS
     assert "dhw_src" in cols and "ttc_src" in cols
+
+
+def test_location_anchors_match_sql(spark):
+    for folder in ("sf0.01", "odd"):
+        d = data_dir(folder)
+        assert_same(fq.location_anchors(spark, d), duck(d).execute(fq.LOCATION_ANCHORS_SQL))
+
+
+def test_weighted_percentile_equals_sorted_running_sum(spark):
+    import numpy as np
+    d = data_dir("sf0.01")
+    got = {(r[0], r[1]): r for r in fq.weighted_percentile(spark, d).collect()}
+    frames = fq.plan_for(spark, d).timed.where("ttc_src > 0").select(
+        "recordingId", "laneId", "ttc_src", "dt").toPandas()
+    assert len(got) == frames.groupby(["recordingId", "laneId"]).ngroups
+    for (rec, lane), g in frames.groupby(["recordingId", "laneId"]):
+        g = g.sort_values("ttc_src")
+        run = g["dt"].cumsum().to_numpy()
+        tot = g["dt"].sum()
+        for name, q in (("ttc_wp05", 0.05), ("ttc_wp50", 0.5)):
+            want = g["ttc_src"].to_numpy()[np.argmax(run >= q * tot - 1e-9 * tot)]
+            assert got[(rec, lane)][name] == want
+        assert got[(rec, lane)]["n_frames"] == len(g)
+
+
+def test_exact_percentiles_on_a_heavy_group(spark):
+    import numpy as np
+    from lanewatch.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(1)
+    # Made-up values: one large group with many repeats and one tiny group.
+    vals = np.round(rng.normal(size=20000), 2)
+    rows = [(1, float(v)) for v in vals] + [(2, 5.0), (2, None), (2, 7.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    out = {r["g"]: r for r in exact_percentiles(df, "v", {"lo": 0.01, "mid": 0.5, "hi": 0.99}, ["g"]).collect()}
+    for name, q in (("lo", 0.01), ("mid", 0.5), ("hi", 0.99)):
+        assert out[1][name] == np.percentile(vals, 100 * q)
+    assert out[2]["mid"] == 6.0
