@@ -10,10 +10,12 @@ a large share of all rows - so the answer is found by narrowing:
 2. approximate quantile sketches (mergeable, bounded memory) cut each group's distinct
    values into ``blocks`` blocks; per-block totals (a small table) tell which block
    holds the threshold and how much weight lies before it;
-3. the rows of that block alone are cut again the same way;
-4. only the rows of the chosen sub-block are ordered, with a running sum.
+3. the rows of that block alone are cut again the same way, as often as needed;
+4. only the rows of the chosen (sub-)block are ordered, with a running sum.
 
-So the ordered set is about 1 / blocks^2 of a group's distinct values.
+The number of narrowing steps is chosen from the largest group, so that no task orders
+more than ``SORT_LIMIT`` distinct values: none for ordinary groups, one or two for a
+recording that holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 BLOCKS = 64
 SKETCH_ACCURACY = 10000
 TIE_TOLERANCE = 1e-9
+# Largest number of distinct values one task orders with a running sum.
+SORT_LIMIT = 4_000_000
 
 
 def _narrow(rows: DataFrame, keys: list[str], value: str, blocks: int) -> DataFrame:
@@ -45,8 +49,23 @@ def _narrow(rows: DataFrame, keys: list[str], value: str, blocks: int) -> DataFr
             .withColumn("_t", F.col("_t") - F.col("_off")).drop("_block", "_off"))
 
 
+def levels_for(largest: int, blocks: int = BLOCKS, sort_limit: int | None = None) -> int:
+    """Narrowing steps that bring a group of ``largest`` distinct values under ``sort_limit``."""
+    sort_limit = SORT_LIMIT if sort_limit is None else sort_limit
+    levels = 0
+    while largest > sort_limit and levels < 3:
+        largest = largest // blocks + 1
+        levels += 1
+    return levels
+
+
+def largest_group(df: DataFrame, group) -> int:
+    """Row count of the largest group (a map-side-combined count: one small job)."""
+    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
 def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame,
-                   blocks: int = BLOCKS) -> DataFrame:
+                   blocks: int = BLOCKS, levels: int | None = None) -> DataFrame:
     """Per group and target: the first value whose cumulative weight reaches ``t``.
 
     ``per_value``: group columns, ``value`` and its weight ``_w`` (distinct values).
@@ -56,9 +75,11 @@ def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame,
     """
     g = list(group)
     keys = [*g, "_tid"]
+    if levels is None:
+        levels = levels_for(largest_group(per_value, g), blocks)
     rows = per_value.join(targets.withColumnRenamed("t", "_t"), g)
-    rows = _narrow(rows, keys, value, blocks)
-    rows = _narrow(rows, keys, value, blocks)
+    for _ in range(levels):
+        rows = _narrow(rows, keys, value, blocks)
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = rows.withColumn("_cum", F.sum("_w").over(w))
     return cum.groupBy(*keys).agg(F.min(F.when(F.col("_cum") >= F.col("_t"), F.col(value))).alias(value))
@@ -67,9 +88,18 @@ def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame,
 def exact_percentiles(df: DataFrame, value: str, qs: dict[str, float], group) -> DataFrame:
     """Per group: for each output name, the q-th percentile of ``value`` interpolated
     linearly between order statistics (position q * (n - 1) from 0). NULLs are ignored;
-    repeated values count."""
+    repeated values count.
+
+    Groups of at most ``SORT_LIMIT`` rows use Spark's exact percentile aggregate, whose
+    per-group state is bounded by the group size; larger groups are narrowed first.
+    """
     g = list(group)
     used = df.where(F.col(value).isNotNull())
+    largest = largest_group(used, g)
+    if largest <= SORT_LIMIT:
+        q = F.percentile(value, F.array(*[F.lit(float(v)) for v in qs.values()]))
+        out = used.groupBy(*g).agg(q.alias("_q"))
+        return out.select(*g, *[F.col("_q")[i].alias(name) for i, name in enumerate(qs)])
     per_value = used.groupBy(*g, value).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     n = per_value.groupBy(*g).agg(F.sum("_w").alias("_n"))
     parts = []
@@ -80,7 +110,7 @@ def exact_percentiles(df: DataFrame, value: str, qs: dict[str, float], group) ->
     targets = parts[0]
     for p in parts[1:]:
         targets = targets.unionByName(p)
-    found = first_reaching(per_value, g, value, targets)
+    found = first_reaching(per_value, g, value, targets, levels=levels_for(largest))
     wide = found.groupBy(*g).pivot("_tid", list(range(2 * len(qs)))).agg(F.first(value))
     out = wide.join(n, g)
     cols = []

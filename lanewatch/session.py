@@ -55,19 +55,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write a DataFrame to the shared checkpoint folder and continue from the copy.
+    """Write a DataFrame as a Parquet table in the shared checkpoint folder and continue
+    from the written copy.
 
     Used where a stage feeds several branches of one plan: the branches then read the
-    written rows instead of recomputing the stage, and a lost executor costs a re-read,
-    not a recomputation from the raw tables.
+    written rows (with column pruning and filter pushdown) instead of recomputing the
+    stage, and a lost executor costs a re-read, not a recomputation from the raw tables.
+    The stage is computed once (an RDD checkpoint would compute it a second time).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, "stage")
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), "lanewatch", name, uuid.uuid4().hex)
+    return os.path.join(ensure_checkpoint_dir(spark), "lanewatch", name, uuid.uuid4().hex)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -90,9 +90,12 @@ def test_weighted_percentile_equals_sorted_running_sum(spark):
         assert got[(rec, lane)]["n_frames"] == len(g)
 
 
-def test_exact_percentiles_on_a_heavy_group(spark):
+def test_exact_percentiles_on_a_heavy_group(spark, monkeypatch):
     import numpy as np
+    from lanewatch.operators import quantiles
     from lanewatch.operators.quantiles import exact_percentiles
+    # A small limit sends the large group down the narrowing path.
+    monkeypatch.setattr(quantiles, "SORT_LIMIT", 1000)
     rng = np.random.default_rng(1)
     # Made-up values: one large group with many repeats and one tiny group.
     vals = np.round(rng.normal(size=20000), 2)
@@ -102,3 +105,21 @@ def test_exact_percentiles_on_a_heavy_group(spark):
     for name, q in (("lo", 0.01), ("mid", 0.5), ("hi", 0.99)):
         assert out[1][name] == np.percentile(vals, 100 * q)
     assert out[2]["mid"] == 6.0
+
+
+def test_narrowing_gives_the_same_order_statistics(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from lanewatch.operators.quantiles import first_reaching
+    rng = np.random.default_rng(2)
+    # Made-up weighted values in two groups.
+    rows = [(int(g), float(v), float(w)) for g, v, w in
+            zip(rng.integers(0, 2, 5000), np.round(rng.normal(size=5000), 3), rng.uniform(0.1, 1.0, 5000))]
+    df = spark.createDataFrame(rows, "g int, v double, w double")
+    per_value = df.groupBy("g", "v").agg(F.sum("w").alias("_w"))
+    totals = df.groupBy("g").agg(F.sum("w").alias("tot"))
+    targets = (totals.select("g", F.lit(0).alias("_tid"), (0.3 * F.col("tot")).alias("t"))
+               .unionByName(totals.select("g", F.lit(1).alias("_tid"), (0.9 * F.col("tot")).alias("t"))))
+    results = [sorted(tuple(r) for r in first_reaching(per_value, ["g"], "v", targets, blocks=8,
+                                                       levels=k).collect()) for k in (0, 1, 2)]
+    assert results[0] == results[1] == results[2]
