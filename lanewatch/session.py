@@ -54,6 +54,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_written: set[str] = set()
+
+
 def materialize(df):
     """Write a DataFrame as a Parquet table in the shared checkpoint folder and continue
     from the written copy.
@@ -63,10 +66,24 @@ def materialize(df):
     stage, and a lost executor costs a re-read, not a recomputation from the raw tables.
     The stage is computed once (an RDD checkpoint would compute it a second time).
     """
+    return materialize_at(df)[0]
+
+
+def materialize_at(df):
+    """As ``materialize``, also returning the folder, for ``release`` once it is not needed."""
     spark = df.sparkSession
     path = work_folder(spark, "stage")
     df.write.mode("error").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _written.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Remove a stage folder that ``materialize_at`` wrote in this process."""
+    if path in _written:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _written.discard(path)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
