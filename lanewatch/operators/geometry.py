@@ -37,7 +37,7 @@ def lane_orientation(frames: DataFrame) -> DataFrame:
     per_vehicle = (frames.groupBy(*LANE, "id")
                    .agg((F.max_by("x", "frame") - F.min_by("x", "frame")).alias("delta")))
     s = per_vehicle.groupBy(*LANE).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n_vehicles"), F.count("delta").alias("n"),
         F.count_if(F.col("delta") > 0).alias("p"),
         F.min(F.when(F.col("delta") > 0, F.col("delta"))).alias("min_pos"),
         F.max(F.when(~(F.col("delta") > 0), F.col("delta"))).alias("max_rest"))
@@ -45,7 +45,7 @@ def lane_orientation(frames: DataFrame) -> DataFrame:
     inc = (F.when(2 * p > n, True)
            .when((2 * p == n) & (n > 0), (F.col("min_pos") + F.col("max_rest")) > 0)
            .otherwise(False))
-    return s.select(*LANE, inc.alias("inc"), F.col("n").cast("bigint").alias("n_vehicles"))
+    return s.select(*LANE, inc.alias("inc"), F.col("n_vehicles").cast("bigint").alias("n_vehicles"))
 
 
 def recording_extents(raw_tracks: DataFrame, recordings: DataFrame, accuracy: int | None = None) -> DataFrame:

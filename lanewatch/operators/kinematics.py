@@ -58,7 +58,7 @@ def frame_time(frames: DataFrame, recordings: DataFrame) -> DataFrame:
     """Adds frameRate (and duration), ``time = (frame - 1) / frameRate``, ``dt = 1 / frameRate``."""
     rec = recordings.select("recordingId", "frameRate",
                             *[c for c in ("duration",) if c in recordings.columns])
-    return (frames.join(F.broadcast(rec), "recordingId", "inner")
+    return (frames.join(rec, "recordingId", "inner")
             .withColumn("time", (F.col("frame") - 1) / F.col("frameRate"))
             .withColumn("dt", 1.0 / F.col("frameRate")))
 

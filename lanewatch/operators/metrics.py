@@ -128,7 +128,7 @@ def macro_auroc(sc: DataFrame, group=("model", "task"), blocks: int = 64) -> Dat
     per_k = c.groupBy(*gk).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    auc = per_k.withColumn("auc", F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / (F.col("P") * F.col("N"))))
+    auc = per_k.withColumn("auc", F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / F.col("P") / F.col("N")))
     return auc.groupBy(*g).agg(
         F.when((F.count(F.lit(1)) == N_CLASSES) & (F.count("auc") == N_CLASSES), F.avg("auc")).alias("auroc"))
 

@@ -53,11 +53,14 @@ def read_window_table(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 def write_window_partitions(spark, folder, out: str | None = None) -> DataFrame:
-    """Stores the window dataset one folder per recording and reads it back."""
+    """Stores the window dataset one folder per recording and reads back what it stored.
+
+    Recordings that earlier runs left in the same folder stay there and are not returned.
+    """
     path = job_folder(spark, "window_partitions", out)
     w = windows_table(spark, folder)
     write_window_table(w, path)
-    back = read_window_table(spark, path, stored_window_schema(w))
+    back = read_window_table(spark, path, stored_window_schema(w)).join(w.select("recId").distinct(), "recId", "left_semi")
     return back.select("recId", "laneId", "t0", "params_json", "TTC_cls4", "DRAC_cls4", "PSD_cls4", "UF")
 
 
