@@ -44,7 +44,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, bits: int = 60, sampl
     equal = materialize(equal)
     n = equal.count()
     fit = equal.where(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < sample / max(n, 1) * (1 << 30)).select("x").toArrow()
-    mean, turn = quantiser(np.array(fit["x"].to_pylist(), float).reshape(-1, width), min(bits, width))
+    mean, turn = quantiser(np.array(fit["x"].to_pylist(), float).reshape(fit.num_rows, width), min(bits, width))
     coded = materialize(equal.select("node", "copies", "x").mapInArrow(
         _encode(mean, turn), "node long, copies long, x array<double>, code long"))
 
