@@ -9,6 +9,8 @@ shared checkpoint folder, since iterative fits read it many times.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +20,7 @@ from lanewatch.operators import boosting, probit, shapley
 from lanewatch.operators import dataset as ds
 from lanewatch.params import LABELS, MODEL_FEATURES, TASKS
 from lanewatch.plans.window_queries import standardized_rows
-from lanewatch.session import materialize
+from lanewatch.session import materialize, output_root
 
 LABEL_OF = dict(zip(TASKS, LABELS))
 
@@ -98,7 +100,7 @@ def fit_boosted(train: DataFrame, settings: dict | None = None):
         s = (settings or {}).get(t, DEFAULT_SETTING)
         specs.append(boosting.FitSpec(i, t, int(s["max_depth"]), float(s["learning_rate"]),
                                       int(s["n_estimators"]), float(s["reg_lambda"])))
-    boosters, edges, _ = boosting.train(train, specs, N_FEATURES)
+    boosters, edges = boosting.train(train, specs, N_FEATURES)
     return {b.spec.task: b for b in boosters.values()}, edges
 
 
@@ -164,49 +166,36 @@ def grid_points():
             for n in GRID["n_estimators"] for lam in GRID["reg_lambda"]]
 
 
-def with_folds(train: DataFrame, seed: int = 42) -> DataFrame:
-    """Stratified folds: rows of each task and class take folds 0, 1, 2 in turn, in a
-    seeded hash order."""
-    return ds.positions_within(train, ["task", "y"], seed).withColumn(
-        "fold", (F.col("_pos") % FOLDS).cast("int")).drop("_pos")
+def with_folds(train: DataFrame, rows_per_task: int, seed: int = 42) -> DataFrame:
+    """About ``rows_per_task`` rows of each task at most, classes in proportion, in stratified folds.
+
+    Rows of each task and class are put in a seeded hash order; the first ones are taken and
+    dealt to folds 0, 1, 2 in turn.
+    """
+    sizes = train.groupBy("task", "y").agg(F.count("*").alias("_n"))
+    share = F.least(F.lit(1.0), rows_per_task / F.sum("_n").over(Window.partitionBy("task")))
+    wanted = sizes.select("task", "y", F.ceil(F.col("_n") * share).alias("_wanted"))
+    return (ds.positions_within(train, ["task", "y"], seed).join(wanted, ["task", "y"])
+            .where("_pos < _wanted").withColumn("fold", (F.col("_pos") % FOLDS).cast("int")).drop("_pos", "_wanted"))
 
 
-def grid_search(train: DataFrame, seed: int = 42):
+def grid_search(train: DataFrame, rows_per_task: int = 20_000, seed: int = 42):
     """Mean held-out accuracy of every grid point per task, and the best point per task.
 
-    Settings that differ only in n_estimators share one run: a booster's first 100 or 150
-    rounds are the 100- and 150-round models, so each (depth, rate, lambda, fold) trains
-    once to the largest n_estimators and is scored at each listed count.
+    Settings are compared on at most about ``rows_per_task`` rows of each task; the chosen
+    ones are meant to be refit on all rows.
     """
-    folded = materialize(with_folds(train, seed))
-    counts = sorted(GRID["n_estimators"])
-    specs, keys = [], {}
-    for t in TASKS:
-        for d in GRID["max_depth"]:
-            for lr in GRID["learning_rate"]:
-                for lam in GRID["reg_lambda"]:
-                    for fold in range(FOLDS):
-                        fid = len(specs)
-                        specs.append(boosting.FitSpec(fid, t, d, lr, max(counts), lam, fold, tuple(counts)))
-                        keys[fid] = (t, d, lr, lam, fold)
-    _, _, reports = boosting.train(folded, specs, N_FEATURES)
-    acc: dict[tuple, list] = {}
-    for fid, rep in reports.items():
-        t, d, lr, lam, fold = keys[fid]
-        for n, (rows, correct, _) in rep.items():
-            acc.setdefault((t, d, lr, n, lam), []).append(correct / rows if rows else 0.0)
+    settings = [(t, d, lr, lam) for t in TASKS for d in GRID["max_depth"]
+                for lr in GRID["learning_rate"] for lam in GRID["reg_lambda"]]
+    names = ["max_depth", "learning_rate", "n_estimators", "reg_lambda"]
+    scores = (boosting.cross_validate(with_folds(train, rows_per_task, seed), settings, GRID["n_estimators"], N_FEATURES)
+              .groupBy("task", *names).agg(F.avg("accuracy").alias("accuracy")).collect())
+    accuracy = {(r.task, *(r[n] for n in names)): round(r.accuracy, 12) for r in scores}
     table, best = [], {}
-    for t in TASKS:
-        scored = []
-        for p in grid_points():
-            vals = acc.get((t, p["max_depth"], p["learning_rate"], p["n_estimators"], p["reg_lambda"]), [])
-            mean = float(np.mean(vals)) if vals else float("nan")
-            scored.append((p, mean))
-        top = max(range(len(scored)), key=lambda i: (scored[i][1], -i))
-        best[t] = scored[top][0]
-        for i, (p, mean) in enumerate(scored):
-            table.append((t, p["max_depth"], float(p["learning_rate"]), p["n_estimators"],
-                          float(p["reg_lambda"]), mean, i == top))
+    for t in {r.task: 0 for r in sorted(scores)}:
+        best[t] = max(grid_points(), key=lambda p: accuracy[t, *p.values()])  # the earliest of equals
+        table += [(t, p["max_depth"], p["learning_rate"], p["n_estimators"], p["reg_lambda"],
+                   accuracy[t, *p.values()], p == best[t]) for p in grid_points()]
     return table, best
 
 
@@ -214,12 +203,28 @@ GRID_SCHEMA = ("task string, max_depth int, learning_rate double, n_estimators i
                "mean_accuracy double, is_best boolean")
 
 
-def grid_search_cv(spark, folder) -> DataFrame:
-    """3-fold stratified cross-validated accuracy of the 54 grid points per task."""
-    table, _ = grid_search(training_rows(split_table(spark, folder)))
+def grid_search_cv(spark, folder, out: str | None = None) -> DataFrame:
+    """3-fold stratified cross-validated accuracy of the 54 grid points per task.
+
+    The best points are refit on all training rows and their trees written below ``out``.
+    """
+    train = training_rows(split_table(spark, folder))
+    table, best = grid_search(train)
+    models, _ = fit_boosted(train, best)
+    tree_table(spark, models).write.mode("overwrite").parquet(out or os.path.join(output_root(spark), "grid_search", "trees"))
     return spark.createDataFrame(table, GRID_SCHEMA)
 
 
+def tree_table(spark: SparkSession, models: dict) -> DataFrame:
+    """The nodes of all trees: children of ``node`` are 2 * node + 1 (values up to ``threshold``) and 2 * node + 2."""
+    rows = [(task, r, k, i, MODEL_FEATURES[f] if f >= 0 else None, float(tree.threshold[i]), float(tree.value[i]),
+             float(tree.cover[i]), float(tree.gain[i]))
+            for task, model in models.items() for r, trees in enumerate(model.trees) for k, tree in enumerate(trees)
+            for i, f in enumerate(tree.feature) if tree.cover[i]]
+    return spark.createDataFrame(rows, "task string, round int, class int, node int, feature string, threshold double, "
+                                       "value double, cover double, gain double")
+
+
 # ---- Shapley values -----------------------------------------------------------------------------
 SHAP_SCHEMA = ("recId bigint, laneId int, t0 double, task string, class int, feature string, "
                "feature_value double, shap double, base_value double, margin double")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from lanewatch.operators import boosting, probit, shapley
+from lanewatch.plans import model_queries
 
 
 def _ordinal_rows(rng, n=400, p=3):
@@ -128,7 +129,7 @@ def test_boosting_laws(spark):
     rows += rows[:5]  # repeated rows, as the window table has
     df = spark.createDataFrame(rows, "task string, x array<double>, y int").repartition(2)
     specs = [boosting.FitSpec(0, "T", max_depth=2, learning_rate=0.3, n_estimators=6, reg_lambda=1.0)]
-    models, edges, _ = boosting.train(df, specs, 3)
+    models, edges = boosting.train(df, specs, 3)
     b = models[0]
     assert len(b.trees) == 6 and all(len(per) == 4 for per in b.trees)
     loss = boosting.training_loss(df, models, edges, 3)[0]
@@ -144,3 +145,26 @@ def test_boosting_laws(spark):
     assert imp.sum() == pytest.approx(1.0) and np.all(imp >= 0)
     for k, (phi, base, margin) in enumerate(shapley.ensemble_shap(b.trees, X[:20], 4)):
         assert np.allclose(base + phi.sum(axis=1), margin, atol=1e-9)
+
+
+def test_cross_validation_equals_training_on_the_other_folds(spark):
+    rng = np.random.default_rng(8)
+    X = rng.integers(0, 6, size=(240, 3)).astype(float)
+    y = np.clip((X[:, 0] + rng.normal(size=240)) // 2, 0, 3).astype(int)
+    rows = [("T", xi.tolist(), int(yi), i % 3) for i, (xi, yi) in enumerate(zip(X, y))]
+    df = spark.createDataFrame(rows, "task string, x array<double>, y int, fold int")
+    got = {(r.fold, r.n_estimators): r.accuracy
+           for r in boosting.cross_validate(df, [("T", 2, 0.3, 1.0)], (2, 4), 3).collect()}
+    assert len(got) == 6
+    held = np.arange(240) % 3 == 1
+    models, _ = boosting.train(df.where("fold <> 1"), [boosting.FitSpec(0, "T", 2, 0.3, 4, 1.0)], 3)
+    for rounds in (2, 4):
+        predicted = models[0].margins(X[held], rounds=rounds).argmax(axis=1)
+        assert got[1, rounds] == pytest.approx((predicted == y[held]).mean())
+
+
+def test_folds_take_a_bounded_share_of_every_class(spark):
+    rows = [("T", [float(i)], int(i % 10 == 0)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "task string, x array<double>, y int")
+    counts = {(r.y, r.fold): r["count"] for r in model_queries.with_folds(df, 300).groupBy("y", "fold").count().collect()}
+    assert counts == {(0, f): 90 for f in range(3)} | {(1, f): 10 for f in range(3)}
