@@ -158,8 +158,9 @@ def shap_explain_job(spark, folder, out: str | None = None) -> DataFrame:
     path = job_folder(spark, "shap_explain", out)
     split, models = mq.refit_best(spark, folder)
     _write(mq.importance_table(spark, models), os.path.join(path, "feature_importance"))
-    shap = materialize(mq.shap_rows(split, models))
+    arrays = materialize(mq.shap_arrays(split, models))
+    shap = mq.shap_rows(arrays)
     _write(mq.shap_importance_of(shap), os.path.join(path, "shap_importance"))
-    (mq.shap_dependence_of(shap).write.mode("overwrite")
+    (mq.shap_dependence_of(arrays).write.mode("overwrite")
      .partitionBy("task", "class", "feature").parquet(os.path.join(path, "dependence")))
     return shap

@@ -226,8 +226,8 @@ def tree_table(spark: SparkSession, models: dict) -> DataFrame:
 
 
 # ---- Shapley values -----------------------------------------------------------------------------
-SHAP_SCHEMA = ("recId bigint, laneId int, t0 double, task string, class int, feature string, "
-               "feature_value double, shap double, base_value double, margin double")
+SHAP_SCHEMA = ("recId bigint, laneId int, t0 double, task string, class int, x array<double>, "
+               "shap array<double>, base_value double, margin double")
 
 
 def _shap_fn(models: dict):
@@ -238,24 +238,26 @@ def _shap_fn(models: dict):
                 if b is None or g.empty:
                     continue
                 X = np.stack(g["x"].to_numpy()).astype(float)
-                n = len(g)
                 for k, (phi, base, margin) in enumerate(shapley.ensemble_shap(b.trees, X, boosting.N_CLASSES)):
-                    yield pd.DataFrame({
-                        "recId": np.repeat(g["recId"].to_numpy(), N_FEATURES),
-                        "laneId": np.repeat(g["laneId"].to_numpy(), N_FEATURES),
-                        "t0": np.repeat(g["t0"].to_numpy(), N_FEATURES),
-                        "task": task, "class": np.int32(k),
-                        "feature": np.tile(np.array(MODEL_FEATURES, dtype=object), n),
-                        "feature_value": X.ravel(), "shap": phi.ravel(),
-                        "base_value": base, "margin": np.repeat(margin, N_FEATURES)})
+                    yield g.assign(**{"class": np.int32(k), "shap": list(phi), "base_value": base, "margin": margin})
     return run
 
 
-def shap_rows(split: DataFrame, models: dict) -> DataFrame:
+def shap_arrays(split: DataFrame, models: dict) -> DataFrame:
+    """One row per test row, task and class: feature values ``x`` and their Shapley values ``shap``."""
     test = task_rows(split, "test").select("recId", "laneId", "t0", "task", "x")
     return test.mapInPandas(_shap_fn(models), SHAP_SCHEMA)
 
 
+def shap_rows(arrays: DataFrame) -> DataFrame:
+    """The rows of ``shap_arrays`` with one row per feature."""
+    names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
+    return (arrays.select("*", F.explode(F.arrays_zip(names.alias("feature"), F.col("x").alias("feature_value"),
+                                                      F.col("shap").alias("value"))).alias("_f"))
+            .select("recId", "laneId", "t0", "task", "class", F.col("_f.feature").alias("feature"),
+                    F.col("_f.feature_value").alias("feature_value"), F.col("_f.value").alias("shap"), "base_value", "margin"))
+
+
 def refit_best(spark: SparkSession, folder: str):
     split = split_table(spark, folder)
     train = training_rows(split)
@@ -264,17 +266,15 @@ def refit_best(spark: SparkSession, folder: str):
     return split, models
 
 
-def shap_values(spark, folder, wide_grid: bool = False) -> DataFrame:
-    """Exact Shapley values per test row, task, class and feature.
+def default_shap_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    split = split_table(spark, folder)
+    models, _ = fit_boosted(training_rows(split))
+    return shap_arrays(split, models)
+
 
-    The boosters are the default settings, or the refit best grid points with
-    ``wide_grid``."""
-    if wide_grid:
-        split, models = refit_best(spark, folder)
-    else:
-        split = split_table(spark, folder)
-        models, _ = fit_boosted(training_rows(split))
-    return shap_rows(split, models)
+def shap_values(spark, folder) -> DataFrame:
+    """Exact Shapley values per test row, task, class and feature, of the default boosters."""
+    return shap_rows(default_shap_arrays(spark, folder))
 
 
 def shap_importance_of(shap: DataFrame, top: int = 12) -> DataFrame:
@@ -295,23 +295,21 @@ def shap_importance(spark, folder) -> DataFrame:
     return shap_importance_of(shap_values(spark, folder))
 
 
-def shap_dependence_of(shap: DataFrame) -> DataFrame:
+def shap_dependence_of(arrays: DataFrame) -> DataFrame:
     """Feature value against Shapley value per task, class and feature, with the other
     feature whose values correlate most (in absolute value) with this feature's Shapley
     values: the usual pick for colouring a dependence view."""
-    key = ["recId", "laneId", "t0", "task", "class"]
-    a = shap.select(*key, "feature", "shap", "feature_value")
-    b = shap.select(*key, F.col("feature").alias("other"), F.col("feature_value").alias("other_value"))
-    pairs = a.join(b, key).where(F.col("feature") != F.col("other"))
-    corr = (pairs.groupBy("task", "class", "feature", "other")
-            .agg(F.corr("shap", "other_value").alias("c")))
-    best = corr.groupBy("task", "class", "feature").agg(
-        F.max(F.struct(F.coalesce(F.abs("c"), F.lit(-1.0)).alias("ac"), F.col("other"))).alias("m"))
-    return (shap.join(best.select("task", "class", "feature", F.col("m.other").alias("interaction_feature")),
-                      ["task", "class", "feature"], "left")
+    others = arrays.select("task", "class", "shap", F.posexplode("x").alias("other", "value"))
+    strength = others.groupBy("task", "class", "other").agg(
+        F.array(*[F.coalesce(F.abs(F.corr(F.col("shap")[i], "value")), F.lit(-1.0)) for i in range(N_FEATURES)]).alias("c"))
+    names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
+    best = (strength.select("task", "class", "other", F.posexplode("c").alias("i", "c")).where("i <> other")
+            .groupBy("task", "class", "i").agg(F.max_by("other", F.struct("c", "other")).alias("other"))
+            .select("task", "class", names[F.col("i")].alias("feature"), names[F.col("other")].alias("interaction_feature")))
+    return (shap_rows(arrays).join(best, ["task", "class", "feature"], "left")
             .select("task", "class", "feature", "feature_value", "shap", "interaction_feature"))
 
 
 def shap_dependence(spark, folder) -> DataFrame:
     """Dependence data per task, class and feature (see ``shap_dependence_of``)."""
-    return shap_dependence_of(shap_values(spark, folder))
+    return shap_dependence_of(materialize(default_shap_arrays(spark, folder)))

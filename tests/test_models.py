@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from lanewatch.operators import boosting, probit, shapley
+from lanewatch.params import MODEL_FEATURES
 from lanewatch.plans import model_queries
 
 
@@ -168,3 +169,19 @@ def test_folds_take_a_bounded_share_of_every_class(spark):
     df = spark.createDataFrame(rows, "task string, x array<double>, y int")
     counts = {(r.y, r.fold): r["count"] for r in model_queries.with_folds(df, 300).groupBy("y", "fold").count().collect()}
     assert counts == {(0, f): 90 for f in range(3)} | {(1, f): 10 for f in range(3)}
+
+
+def test_dependence_picks_the_feature_that_moves_the_shapley_values(spark):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(50, 12))
+    phi = rng.normal(size=(50, 12))
+    phi[:, 0] = 3 * X[:, 5]
+    rows = [(1, 2, 0.0, "TTC", 0, x.tolist(), p.tolist(), 0.0, float(p.sum())) for x, p in zip(X, phi)]  # one repeated key
+    arrays = spark.createDataFrame(rows, model_queries.SHAP_SCHEMA)
+    got = model_queries.shap_dependence_of(arrays).collect()
+    assert len(got) == 50 * 12
+    strength = np.abs(np.corrcoef(phi.T, X.T)[:12, 12:])
+    np.fill_diagonal(strength, -1)
+    want = {f: MODEL_FEATURES[j] for f, j in zip(MODEL_FEATURES, strength.argmax(axis=1))}
+    assert {r.feature: r.interaction_feature for r in got} == want
+    assert want[MODEL_FEATURES[0]] == MODEL_FEATURES[5]
