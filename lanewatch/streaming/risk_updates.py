@@ -54,9 +54,27 @@ def locations_to_recompute(recordings: DataFrame, touched: DataFrame, available:
             .join(available, "recordingId", "left_semi").select("recordingId").distinct())
 
 
-def replace_partitions(df: DataFrame, path: str, key: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+def replace_partitions(df: DataFrame, redone: DataFrame, path: str, key: str) -> None:
+    """Replace the stored windows of all ``redone`` recordings by ``df``.
+
+    A row without a window is stored for each of them, so that recordings left without
+    windows lose their old ones too; ``stored_windows`` leaves these rows out.
+    """
+    marks = redone.select(F.col(redone.columns[0]).alias(key)).distinct()
+    (df.unionByName(marks, allowMissingColumns=True).hint("rebalance", key)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
+
+
+def stored_windows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The windows below ``path``; none if nothing was stored yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where("t0 IS NOT NULL")
+
+
+def state_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` keeps its state for the tables in ``folder``, the same in every session."""
+    return os.path.join(output_root(spark), job, hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16])
 
 
 # ---- streaming --------------------------------------------------------------------------------
@@ -93,7 +111,7 @@ class TtcRiskStream:
                                   meta.join(redo, "recordingId", "left_semi"),
                                   staged.join(redo, "recordingId", "left_semi"))
         risk = TrajectoryPlan(tables, self.params).window_features.select(*TTC_RISK_COLUMNS)
-        replace_partitions(risk, self.result, "recordingId")
+        replace_partitions(risk, redo, self.result, "recordingId")
 
     def run(self, tracks_path: str | None = None, available_now: bool = True):
         writer = (self.source(tracks_path).writeStream.foreachBatch(self._apply)
@@ -104,15 +122,12 @@ class TtcRiskStream:
     def table(self) -> DataFrame:
         schema = ("laneId int, t0 double, drivingDirection int, TTC_weight_avg double, "
                   "TTC_cls4 int, recordingId bigint")
-        if not _exists(self.spark, self.result):
-            return self.spark.createDataFrame([], schema).select(*TTC_RISK_COLUMNS)
-        return self.spark.read.schema(schema).parquet(self.result).select(*TTC_RISK_COLUMNS)
+        return stored_windows(self.spark, self.result, schema).select(*TTC_RISK_COLUMNS)
 
 
 def stream_lane_ttc_risk(spark, folder, state_dir: str | None = None) -> DataFrame:
     """Runs the stream over all track rows available now and returns the result table."""
-    state = state_dir or os.path.join(output_root(spark), "stream_lane_ttc_risk", uuid.uuid4().hex)
-    s = TtcRiskStream(spark, folder, state)
+    s = TtcRiskStream(spark, folder, state_dir or state_folder(spark, "stream_lane_ttc_risk", folder))
     s.run().awaitTermination()
     return s.table()
 
@@ -147,25 +162,18 @@ class IncrementalWindows:
                                   tables.tracks_meta.join(redo, "recordingId", "left_semi"),
                                   tables.tracks.join(redo, "recordingId", "left_semi"))
         windows = TrajectoryPlan(subset, self.params).lane_windows
-        replace_partitions(windows, self.table_path, "recId")
+        replace_partitions(windows, redo, self.table_path, "recId")
         run = uuid.uuid4().hex
         new.withColumn("run", F.lit(run)).write.mode("append").parquet(self.log_path)
 
     def table(self) -> DataFrame:
-        if not _exists(self.spark, self.table_path):
-            return self.spark.createDataFrame(
-                [], "recId bigint, laneId int, t0 double, TTC_cls4 int, DRAC_cls4 int, PSD_cls4 int, "
-                    "params_json string")
-        w = self.spark.read.parquet(self.table_path)
-        return w.select(F.col("recId").cast("bigint"), F.col("laneId").cast("int"), F.col("t0").cast("double"),
-                        F.col("TTC_cls4").cast("int"), F.col("DRAC_cls4").cast("int"),
-                        F.col("PSD_cls4").cast("int"), "params_json")
+        schema = ("laneId int, t0 double, TTC_cls4 int, DRAC_cls4 int, PSD_cls4 int, params_json string, "
+                  "recId bigint")
+        return stored_windows(self.spark, self.table_path, schema).select(*INCREMENTAL_COLUMNS)
 
 
 def incremental_risk_dataset(spark, folder, store: str | None = None) -> DataFrame:
     """One incremental run over the recordings in ``folder``; returns the stored table."""
-    source = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    path = store or os.path.join(output_root(spark), "incremental_risk_dataset", source)
-    inc = IncrementalWindows(spark, path)
+    inc = IncrementalWindows(spark, store or state_folder(spark, "incremental_risk_dataset", folder))
     inc.update(folder)
     return inc.table()

@@ -58,3 +58,13 @@ def test_incremental_runs_equal_batch(spark):
     assert _same(got, want)
     rerun = R.incremental_risk_dataset(spark, d, store)
     assert _same(rerun, want)
+
+
+def test_a_recording_left_without_windows_loses_its_old_ones(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "windows")
+    schema = "laneId int, t0 double, recId bigint"
+    assert R.stored_windows(spark, path, schema).count() == 0
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "recordingId bigint")
+    R.replace_partitions(spark.createDataFrame([(2, 0.0, 1), (2, 10.0, 2), (3, 0.0, 3)], schema), ids, path, "recId")
+    R.replace_partitions(spark.createDataFrame([(2, 20.0, 2)], schema), ids.where("recordingId < 3"), path, "recId")
+    assert sorted(map(tuple, R.stored_windows(spark, path, schema).collect())) == [(2, 20.0, 2), (3, 0.0, 3)]
