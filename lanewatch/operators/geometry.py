@@ -77,11 +77,16 @@ def location_anchors(raw_tracks: DataFrame, recordings: DataFrame, accuracy: int
 
 def section_lines(directions: DataFrame, orientations: DataFrame, recordings: DataFrame,
                   anchors: DataFrame, alpha: float = 0.10) -> DataFrame:
-    """Upstream and downstream detector lines per lane, inset by ``alpha`` from the anchors."""
+    """Upstream and downstream detector lines per lane, inset by ``alpha`` from the anchors.
+
+    ``anchors`` holds an extent per ``recordingId`` or, for roads filmed more than once, per
+    ``locationId``.
+    """
+    place = "recordingId" if "recordingId" in anchors.columns else "locationId"
     a = float(alpha)
     lanes = (directions.select(*LANE).join(orientations.select(*LANE, "inc"), list(LANE))
              .join(recordings.select("recordingId", "locationId"), "recordingId")
-             .join(anchors.select("locationId", "x_lo", "x_hi"), "locationId"))
+             .join(anchors.select(place, "x_lo", "x_hi"), place))
     span = F.col("x_hi") - F.col("x_lo")
     xu = F.col("x_lo") + a * span
     xd = F.col("x_hi") - a * span

@@ -16,6 +16,9 @@ The three are joined on the window key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from lanewatch.functions.columns import (drac_weight, flag, psd_weight, ttc_weig
                                          weight_class)
 from lanewatch.params import (DEFAULT_PARAMS, EDIE_DENSITY_FLOOR, EDIE_TIME_GATE_S, EPS,
                               FLOW_GATE_VEH_H, MIN_VALID_FRAMES, NODE_HZ, Q_HIGH, Q_LOW,
-                              SPEED_FLOOR, RiskParams)
+                              SPEED_FLOOR, TASKS, RiskParams)
 
 KEY = ("recordingId", "laneId", "t0")
 WINDOW_EPS = 1e-9
@@ -151,7 +154,12 @@ def risk_buckets(windowed: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFra
         F.min("ttc_min").alias("ttc_value"), F.count("ttc_min").alias("ttc_n"),
         F.max("drac_max").alias("drac_value"), F.count("drac_max").alias("drac_n"),
         F.min("psd").alias("psd_value"), F.count("psd").alias("psd_n"))
-    return (g.withColumn("ttc_w", ttc_weight("ttc_value", p.ttc_thresholds))
+    return weigh_buckets(g, p)
+
+
+def weigh_buckets(buckets: DataFrame, p: RiskParams) -> DataFrame:
+    """Adds the ordinal weights ``ttc_w``, ``drac_w`` and ``psd_w`` of the buckets' worst values."""
+    return (buckets.withColumn("ttc_w", ttc_weight("ttc_value", p.ttc_thresholds))
             .withColumn("drac_w", drac_weight("drac_value", p.drac_thresholds))
             .withColumn("psd_w", psd_weight("psd_value", p.psd_thresholds)))
 
@@ -291,3 +299,27 @@ def window_features(active: DataFrame, frame_agg: DataFrame, vehicle_agg: DataFr
         j = (j.withColumn(f"{up}_cls4", F.coalesce(c(f"{up}_cls4"), F.lit(-1)))
              .withColumn(f"{up}_cls_mask", F.coalesce(c(f"{up}_cls_mask"), F.lit(0))))
     return j
+
+
+def threshold_sensitivity(buckets: DataFrame, active: DataFrame, factors: Sequence[float],
+                          p: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """How many active windows have each risk class when all thresholds are multiplied by a factor.
+
+    One row per metric, factor and class, also where no window has it. ``n_changed`` counts the
+    windows whose class under the thresholds of ``p`` itself is another.
+    """
+    def classes(factor: float) -> DataFrame:
+        scaled = {f"{m}_thresholds": tuple(factor * t for t in getattr(p, f"{m}_thresholds")) for m in ("ttc", "drac", "psd")}
+        found = bucket_aggregates(weigh_buckets(buckets, p.with_(**scaled)))
+        return active.select(*KEY).join(found, list(KEY), "left").select(
+            *KEY, F.array(*[F.struct(F.lit(m).alias("metric"), F.coalesce(f"{m}_cls4", F.lit(-1)).alias("cls"))
+                            for m in TASKS]).alias("found"))
+
+    base = classes(1.0).withColumnRenamed("found", "usual")
+    every = reduce(DataFrame.unionByName, [classes(f).withColumn("factor", F.lit(float(f))) for f in factors])
+    counts = (every.join(base, list(KEY)).select("factor", F.explode(F.arrays_zip("found", "usual")).alias("w"))
+              .groupBy(F.col("w.found.metric").alias("metric"), "factor", F.col("w.found.cls").alias("cls"))
+              .agg(F.count("*").alias("n_windows"), F.count_if(F.col("w.found.cls") != F.col("w.usual.cls")).alias("n_changed")))
+    grid = active.sparkSession.createDataFrame([(m, float(f), k) for m in TASKS for f in factors for k in (-1, 0, 1, 2, 3)],
+                                               "metric string, factor double, cls int")
+    return grid.join(counts, ["metric", "factor", "cls"], "left").fillna(0, ["n_windows", "n_changed"])

@@ -15,7 +15,7 @@ from lanewatch.sources.tables import read_table
 GROUP = ("model", "task")
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
+def scored_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return M.scored(read_table(spark, folder, "predictions"))
 
 
@@ -27,52 +27,52 @@ def predicted_class(spark, folder) -> DataFrame:
 
 def confusion_matrix(spark, folder) -> DataFrame:
     """Four-by-four confusion counts per model and task."""
-    return M.confusion_matrix(_scored(spark, folder), GROUP)
+    return M.confusion_matrix(scored_predictions(spark, folder), GROUP)
 
 
 def accuracy(spark, folder) -> DataFrame:
     """Share of correct predictions per model and task."""
-    return M.accuracy(_scored(spark, folder), GROUP)
+    return M.accuracy(scored_predictions(spark, folder), GROUP)
 
 
 def macro_f1(spark, folder) -> DataFrame:
     """Unweighted mean F1 over occurring classes per model and task."""
-    return M.macro_f1(M.confusion_matrix(_scored(spark, folder), GROUP), GROUP)
+    return M.macro_f1(M.confusion_matrix(scored_predictions(spark, folder), GROUP), GROUP)
 
 
 def quadratic_kappa(spark, folder) -> DataFrame:
     """Quadratic-weighted kappa per model and task."""
-    return M.quadratic_kappa(M.confusion_matrix(_scored(spark, folder), GROUP), GROUP)
+    return M.quadratic_kappa(M.confusion_matrix(scored_predictions(spark, folder), GROUP), GROUP)
 
 
 def ordinal_mae(spark, folder) -> DataFrame:
     """Mean absolute class distance per model and task."""
-    return M.ordinal_mae(_scored(spark, folder), GROUP)
+    return M.ordinal_mae(scored_predictions(spark, folder), GROUP)
 
 
 def log_loss(spark, folder) -> DataFrame:
     """Mean negative log probability of the true class per model and task."""
-    return M.log_loss(_scored(spark, folder), GROUP)
+    return M.log_loss(scored_predictions(spark, folder), GROUP)
 
 
 def brier_score(spark, folder) -> DataFrame:
     """Multiclass Brier score per model and task."""
-    return M.brier_score(_scored(spark, folder), GROUP)
+    return M.brier_score(scored_predictions(spark, folder), GROUP)
 
 
 def macro_auroc(spark, folder) -> DataFrame:
     """One-vs-rest macro AUROC per model and task."""
-    return M.macro_auroc(_scored(spark, folder), GROUP)
+    return M.macro_auroc(scored_predictions(spark, folder), GROUP)
 
 
 def calibration_error(spark, folder) -> DataFrame:
     """Expected calibration error over 15 bins per model and task."""
-    return M.calibration_error(_scored(spark, folder), GROUP)
+    return M.calibration_error(scored_predictions(spark, folder), GROUP)
 
 
 def evaluate_tasks(spark, folder) -> DataFrame:
     """All metrics per model and task in one table."""
-    return M.evaluate(_scored(spark, folder), GROUP)[0]
+    return M.evaluate(scored_predictions(spark, folder), GROUP)[0]
 
 
 # ---- the same results in SQL ----------------------------------------------------------------

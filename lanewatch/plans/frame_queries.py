@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.functions.timeparse import start_epoch_seconds
+from lanewatch.operators import audit, episodes
 from lanewatch.operators import kinematics as kin
 from lanewatch.operators import safety
 from lanewatch.operators import windows as win
 from lanewatch.params import DEFAULT_PARAMS, RiskParams
 from lanewatch.plans.trajectory import TrajectoryPlan
+from lanewatch.session import materialize
 from lanewatch.sources.tables import TRACK_COLUMNS, TrajectoryTables, read_table
 
 VF = ("recordingId", "id", "frame")
 KEY = ("recordingId", "laneId", "t0")
+RISK = ("TTC", "DRAC", "DRAC_valid_mask", "PSD", "PSD_valid_mask", "TTC_L", "DRAC_L", "DRAC_L_valid_mask",
+        "TTC_R", "DRAC_R", "DRAC_R_valid_mask")
 
 
 def plan_for(spark: SparkSession, folder: str, params: RiskParams = DEFAULT_PARAMS) -> TrajectoryPlan:
@@ -162,9 +166,23 @@ def frame_psd(spark, folder) -> DataFrame:
 
 def frame_ssm(spark, folder) -> DataFrame:
     """All per-frame risk metrics for the leader and both side leaders."""
-    return plan_for(spark, folder).frame_ssm.select(
-        *VF, "laneId", "TTC", "DRAC", "DRAC_valid_mask", "PSD", "PSD_valid_mask",
-        "TTC_L", "DRAC_L", "DRAC_L_valid_mask", "TTC_R", "DRAC_R", "DRAC_R_valid_mask")
+    return plan_for(spark, folder).frame_ssm.select(*VF, "laneId", *RISK)
+
+
+def leader_scope_recording(spark, folder) -> DataFrame:
+    """All per-frame risk metrics with leaders looked up in any lane, so that side leaders count."""
+    return plan_for(spark, folder, DEFAULT_PARAMS.with_(leader_scope="recording")).frame_ssm.select(*VF, "laneId", *RISK)
+
+
+def conflict_episodes(spark, folder) -> DataFrame:
+    """Who followed whom dangerously, when, for how long and how severely."""
+    plan = plan_for(spark, folder)
+    return episodes.conflict_episodes(plan.frame_ssm, plan.p)
+
+
+def audit_recordings(spark, folder) -> DataFrame:
+    """Data faults of every recording, to repair it or leave it out before a run."""
+    return audit.audit_recordings(TrajectoryTables.load(spark, folder))
 
 
 def worst_leader(spark, folder) -> DataFrame:
@@ -289,6 +307,12 @@ def risk_extremes(spark, folder) -> DataFrame:
                                      "DRAC_time_p95", "PSD_time_min", "PSD_time_p05"])
 
 
+def threshold_sensitivity(spark, folder, factors=(0.8, 0.9, 1.0, 1.1, 1.2)) -> DataFrame:
+    """Windows per risk class under tighter and looser thresholds."""
+    plan = plan_for(spark, folder)
+    return win.threshold_sensitivity(materialize(plan.buckets), materialize(plan.active_windows.select(*KEY)), factors, plan.p)
+
+
 def lane_ttc_risk(spark, folder) -> DataFrame:
     """Which lanes had dangerous following, and when: TTC risk class per active window."""
     return plan_for(spark, folder).window_features.select(

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.operators import dataset as ds
+from lanewatch.operators import kinematics as kin
 from lanewatch.operators import metrics as M
 from lanewatch.operators import probit
-from lanewatch.params import ABS_TIME_COLUMNS, LABELS, MODEL_FEATURES, TASKS, WINDOW_COLUMNS
+from lanewatch.params import (ABS_TIME_COLUMNS, EXTENDED_COLUMNS, EXTRA_SUMMARY_COLUMNS, LABELS, MODEL_FEATURES, TASKS,
+                              WINDOW_COLUMNS)
+from lanewatch.plans import evaluation_queries as ev
 from lanewatch.plans import model_queries as mq
+from lanewatch.plans.trajectory import TrajectoryPlan
 from lanewatch.plans.window_queries import windows_table
 from lanewatch.session import materialize, output_root
+from lanewatch.sources.tables import TrajectoryTables
 
 
 def job_folder(spark: SparkSession, name: str, out: str | None = None) -> str:
@@ -30,6 +35,43 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# ---- from raw tracks ---------------------------------------------------------------------------
+def store_unique_tracks(spark, folder, out: str | None = None) -> DataFrame:
+    """Stores one row per vehicle frame, and all rows of those whose repeats disagree in a
+    quarantine table; returns the former."""
+    path = job_folder(spark, "unique_tracks", out)
+    plan = TrajectoryPlan(TrajectoryTables.load(spark, folder))
+    _write(plan.deduped, os.path.join(path, "tracks"))
+    unique = spark.read.parquet(os.path.join(path, "tracks"))
+    _write(kin.conflicting_rows(plan.raw_tracks, unique), os.path.join(path, "conflicts"))
+    return unique
+
+
+def build_risk_dataset(spark, folder, out: str | None = None, align_locations: bool = True) -> DataFrame:
+    """From raw tracks to the stored lane windows, their clean model table and its summaries.
+
+    Also stores which recordings were skipped and what they lack. A window is clean if it has
+    all features and labels. Without ``align_locations`` each recording's own extent places its
+    detector lines. The tables hold this run's windows only.
+    """
+    path = job_folder(spark, "risk_dataset", out)
+    plan = TrajectoryPlan(TrajectoryTables.load(spark, folder), align_locations=align_locations)
+    _write(plan.skipped, os.path.join(path, "skipped"))
+    _write(plan.described_windows.select(*WINDOW_COLUMNS, *EXTENDED_COLUMNS), os.path.join(path, "windows"))
+    complete = F.lit(True)
+    for c in MODEL_FEATURES:
+        complete &= F.col(c).isNotNull()
+    for c in LABELS:
+        complete &= F.col(c) != -1
+    windows = spark.read.parquet(os.path.join(path, "windows")).withColumn("is_clean", complete)
+    clean = windows.where("is_clean")
+    _write(clean.select("recId", "laneId", "t0", *MODEL_FEATURES, *LABELS), os.path.join(path, "clean"))
+    _write(ds.summary_stats(clean, extra_cols=(*EXTRA_SUMMARY_COLUMNS, *EXTENDED_COLUMNS)), os.path.join(path, "stats"))
+    _write(ds.mask_coverage(clean), os.path.join(path, "mask_coverage"))
+    _write(ds.label_counts(clean), os.path.join(path, "label_counts"))
+    return windows.select("recId", "laneId", "t0", *MODEL_FEATURES, *LABELS, *EXTENDED_COLUMNS, "is_clean")
+
+
 # ---- window table ------------------------------------------------------------------------------
 STORED_COLUMNS = (*WINDOW_COLUMNS, *ABS_TIME_COLUMNS)
 
@@ -110,6 +152,22 @@ def _evaluate_and_write(probs: DataFrame, path: str) -> DataFrame:
     return table
 
 
+def store_evaluation(spark, folder, out: str | None = None) -> DataFrame:
+    """Stores all metrics and the confusion matrix of scored predictions per model and task."""
+    path = job_folder(spark, "evaluation", out)
+    table, cm = M.evaluate(ev.scored_predictions(spark, folder), ev.GROUP)
+    _write(table, os.path.join(path, "metrics"))
+    _write(cm, os.path.join(path, "confusion_matrix"))
+    return spark.read.parquet(os.path.join(path, "metrics"))
+
+
+def store_probit_coefficients(spark, folder, out: str | None = None) -> DataFrame:
+    """Fits ordered probit models and stores their coefficients with errors and p-values."""
+    path = os.path.join(job_folder(spark, "ordered_probit_fit", out), "coefficients")
+    _write(mq.ordered_probit_fit(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def ordered_probit_job(spark, folder, out: str | None = None) -> DataFrame:
     """Fits ordered probit models, writes coefficients and the test evaluation."""
     path = job_folder(spark, "ordered_probit", out)

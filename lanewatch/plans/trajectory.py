@@ -36,9 +36,11 @@ KEY = win.KEY
 class TrajectoryPlan:
     """Lazily built stages of the risk pipeline over one set of input tables."""
 
-    def __init__(self, tables: TrajectoryTables, params: RiskParams = DEFAULT_PARAMS):
+    def __init__(self, tables: TrajectoryTables, params: RiskParams = DEFAULT_PARAMS, align_locations: bool = True):
+        """Without ``align_locations`` each recording's own extent places its detector lines."""
         self.tables = tables
         self.p = params
+        self.align_locations = align_locations
 
     # ---- sources -------------------------------------------------------------------
     @cached_property
@@ -112,8 +114,9 @@ class TrajectoryPlan:
     def lane_table(self) -> DataFrame:
         """Every lane seen in the tracks: orientation, direction, detector lines (if any),
         and its recording's duration and frame rate. Small; written once."""
-        lines = geo.section_lines(self.lane_direction, self.lane_orientation, self.recordings,
-                                  self.location_anchors, self.p.alpha)
+        anchors = self.location_anchors if self.align_locations else geo.recording_extents(
+            self.raw_tracks, self.recordings, self.p.anchor_accuracy)
+        lines = geo.section_lines(self.lane_direction, self.lane_orientation, self.recordings, anchors, self.p.alpha)
         t = (self.lane_orientation.select("recordingId", "laneId", "inc")
              .join(self.lane_direction.select("recordingId", "laneId", "drivingDirection"),
                    ["recordingId", "laneId"], "left")
@@ -180,6 +183,11 @@ class TrajectoryPlan:
     @cached_property
     def lane_windows(self) -> DataFrame:
         """The lane-window table: 60 columns in stored order (63 with absolute time)."""
+        return self.described_windows.select(*WINDOW_COLUMNS, *(ABS_TIME_COLUMNS if self.p.abs_time else ()))
+
+    @cached_property
+    def described_windows(self) -> DataFrame:
+        """Window features with the keys and parameters of the run."""
         p = self.p
         wf = self.window_features.join(
             self.lanes.select("recordingId", "laneId", "loc_x_up", "loc_x_down", "frameRate"),
@@ -189,11 +197,9 @@ class TrajectoryPlan:
               .withColumn("window", F.lit(float(p.window_sec)))
               .withColumn("stride", F.lit(float(p.stride_sec)))
               .withColumn("fps", F.col("frameRate"))
-              .withColumn("params_json", F.lit(p.to_json(location_anchors_used=True))))
-        cols = list(WINDOW_COLUMNS)
+              .withColumn("params_json", F.lit(p.to_json(location_anchors_used=self.align_locations))))
         if p.abs_time:
             wf = (wf.join(self.start_times, "recordingId", "left")
                   .withColumn("t_abs0", F.col("start_epoch_s") + F.col("t0"))
                   .withColumn("t_abs1", F.col("start_epoch_s") + F.col("t1")))
-            cols += list(ABS_TIME_COLUMNS)
-        return wf.select(*cols)
+        return wf
