@@ -78,6 +78,21 @@ def test_leaks_are_found_whole_and_reworded(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 0), (2, 1), (6, 2)]
 
 
+def test_leaks_are_found_with_many_words_replaced(spark):
+    rng = random.Random(12)
+    words = ["w%d" % i for i in range(3000)]
+    items = [(i, sentence(rng, words, rng.randrange(12, 60))) for i in range(100)]
+    docs = []
+    for i, text in items:
+        changed = text.split()
+        for k in rng.sample(range(len(changed) - 4), int(rng.uniform(0.2, 0.4) * len(changed))):  # the answer stays
+            changed[k] = rng.choice(words)
+        docs.append((i, " ".join([sentence(rng, words, 50), *changed, sentence(rng, words, 30)])))
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i) for i in range(100)]
+
+
 def test_mix_meets_its_targets(spark):
     docs = [(i, "w " * 10, "x", "abc"[i % 7 % 3], 0.0) for i in range(6000)] + [(9999, None, None, None, None)]
     df = spark.createDataFrame(docs, DOCS)
