@@ -15,6 +15,7 @@ from lanewatch.llm.components import connected_components
 from lanewatch.session import materialize
 
 CHUNKS = 6  # of the code; a table for every two of them
+ROTATIONS = 2  # codes per vector; near the threshold, one alone misses every sixth pair
 BLOCK = 1500  # vectors of one code that one task compares at a time
 
 
@@ -28,10 +29,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, bits: int = 60, sampl
     number, or have another length than most, link with nothing. Equal vectors are linked, and
     are compared with others once for all of them. A NULL id stays NULL and is never kept.
 
-    Codes come from a rotation learned on at most about ``sample`` vectors. Two codes meet if
-    they agree in two of six chunks, so that four chunks may differ. The original vectors of
-    codes that meet are compared in double precision; nothing below ``cosine`` is linked, and a
-    pair is missed only if its codes differ in five chunks or more.
+    Every vector has two codes, from separate rotations learned on at most about ``sample``
+    vectors. Two codes meet if they agree in two of six chunks, so that four chunks may differ.
+    The original vectors of codes that meet are compared in double precision; nothing below
+    ``cosine`` is linked, and a pair is missed only if its codes differ in five chunks or more
+    under both rotations.
     """
     x = F.col(vector).cast("array<double>")
     usable = F.coalesce(F.aggregate(x, F.lit(0.0), lambda s, v: s + v * v), F.lit(0.0))
@@ -44,13 +46,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, bits: int = 60, sampl
     equal = materialize(equal)
     n = equal.count()
     fit = equal.where(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < sample / max(n, 1) * (1 << 30)).select("x").toArrow()
-    mean, turn = quantiser(np.array(fit["x"].to_pylist(), float).reshape(fit.num_rows, width), min(bits, width))
+    known, bits = np.array(fit["x"].to_pylist(), float).reshape(fit.num_rows, width), min(bits, width)
     coded = materialize(equal.select("node", "copies", "x").mapInArrow(
-        _encode(mean, turn), "node long, copies long, x array<double>, code long"))
+        _encode([quantiser(known, bits, seed=3 + k) for k in range(ROTATIONS)]),
+        "node long, copies long, x array<double>, codes array<long>"))
 
-    compared = (_units(coded, turn.shape[1]).groupBy("unit")
-                .applyInArrow(_compare(cosine), "node long, links long, other long"))
-    compared = materialize(compared)
+    compared = materialize(reduce(DataFrame.unionByName, [
+        _units(coded.withColumn("code", F.col("codes")[k]), bits).groupBy("unit")
+        .applyInArrow(_compare(cosine, k, _masks(bits)), "node long, links long, other long") for k in range(ROTATIONS)]))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     found = connected_components(compared.where("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
     linked = equal.join(found, "node")
@@ -81,8 +84,8 @@ def quantiser(x: np.ndarray, bits: int, rounds: int = 30, seed: int = 3) -> tupl
     return mean, main @ turn
 
 
-def _encode(mean: np.ndarray, turn: np.ndarray):
-    powers = np.left_shift(np.int64(1), np.arange(turn.shape[1], dtype=np.int64))
+def _encode(quantisers: list[tuple[np.ndarray, np.ndarray]]):
+    powers = np.left_shift(np.int64(1), np.arange(quantisers[0][1].shape[1], dtype=np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -90,11 +93,18 @@ def _encode(mean: np.ndarray, turn: np.ndarray):
                 x = np.array(b.column("x").to_pylist(), float)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 unit = pa.array(list(x), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([b.column("node"), b.column("copies"), unit, pa.array(((x - mean) @ turn > 0) @ powers)],
-                                                 ["node", "copies", "x", "code"])
+                codes = np.stack([((x - mean) @ turn > 0) @ powers for mean, turn in quantisers], axis=1)
+                yield pa.RecordBatch.from_arrays([b.column("node"), b.column("copies"), unit, pa.array(list(codes), pa.list_(pa.int64()))],
+                                                 ["node", "copies", "x", "codes"])
     return run
 
 
+def _masks(bits: int) -> list[int]:
+    """The bits of every two chunks of a code."""
+    edges = [bits * k // CHUNKS for k in range(CHUNKS + 1)]
+    return [sum(1 << b for c in pair for b in range(edges[c], edges[c + 1])) for pair in combinations(range(CHUNKS), 2)]
+
+
 def _units(coded: DataFrame, bits: int) -> DataFrame:
     """Vectors dealt out to units of work: two blocks of vectors whose codes meet.
 
@@ -102,8 +112,7 @@ def _units(coded: DataFrame, bits: int) -> DataFrame:
     blocks are a unit.
     """
     codes = materialize(coded.groupBy("code").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    edges = [bits * k // CHUNKS for k in range(CHUNKS + 1)]
-    masks = [sum(1 << b for c in pair for b in range(edges[c], edges[c + 1])) for pair in combinations(range(CHUNKS), 2)]
+    masks = _masks(bits)
     tables = codes.select("code", "blocks", F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(m)) for m in masks])).alias("k", "v"))
     apart = F.col("code").bitwiseXOR(F.col("code2"))
     first = F.coalesce(*[F.when(apart.bitwiseAND(F.lit(m)) == 0, k) for k, m in enumerate(masks)])
@@ -119,23 +128,39 @@ def _units(coded: DataFrame, bits: int) -> DataFrame:
         units.where("unit.code < unit.code2 OR unit.i < unit.j")
         .select("unit", F.lit(1).alias("side"), F.col("unit.code2").alias("code"), F.col("unit.j").alias("block"))])
     blocked = coded.join(codes.select("code", "blocks"), "code").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    return slots.join(blocked, ["code", "block"]).select("unit", "side", "node", "copies", "x")
+    return slots.join(blocked, ["code", "block"]).select("unit", "side", "node", "copies", "x", "codes")
 
 
-def _compare(cosine: float):
-    """Per vector of a unit: how many it is linked with there, and one link towards its group."""
+def _compare(cosine: float, rotation: int, masks: list[int]):
+    """Per vector of a unit: how many it is linked with there, and one link towards its group.
+
+    Pairs whose codes meet under an earlier rotation were counted there and are left out.
+    """
+    def drop_known(near: np.ndarray, codes_a: np.ndarray, codes_b: np.ndarray) -> None:
+        i, j = np.nonzero(near) if rotation else ((), ())
+        for k in range(rotation):
+            apart = codes_a[i, k] ^ codes_b[j, k]
+            met = np.zeros(len(apart), bool)
+            for m in masks:
+                met |= apart & m == 0
+            near[i[met], j[met]] = False
+            i, j = i[~met], j[~met]
+
     def run(unit: pa.Table) -> pa.Table:
         side = unit["side"].to_numpy()
         node, copies = unit["node"].to_numpy(), unit["copies"].to_numpy()
         x = np.array(unit["x"].combine_chunks().flatten()).reshape(len(node), -1)
+        codes = np.array(unit["codes"].combine_chunks().flatten()).reshape(len(node), -1)
         a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         if len(b):
             near = x[a] @ x[b].T >= cosine
+            drop_known(near, codes[a], codes[b])
             links = np.zeros(len(node), np.int64)
             links[a], links[b] = near @ copies[b], near.T @ copies[a]
         else:
             near = x @ x.T >= cosine
             np.fill_diagonal(near, False)
+            drop_known(near, codes, codes)
             a = b = np.arange(len(node))
             links = near @ copies
         group = node.copy()

@@ -25,6 +25,20 @@ def test_links_equal_brute_force(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_links_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(7)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    base = unit(rng.normal(size=(1000, 64)))
+    aside = rng.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    cosine = rng.uniform(0.9501, 0.97, size=(1000, 1))
+    x = np.vstack([base, cosine * base + np.sqrt(1 - cosine ** 2) * aside])
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(
+        spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()}
+    brute = (x @ x.T >= 0.95).sum(axis=1) - 1
+    assert all(got[i] <= brute[i] for i in got) and sum(got.values()) >= 0.95 * brute.sum()
+
+
 def test_archives_give_back_the_pages(spark, tmp_path):
     long = "<p>" + "é text " * 50_000
     pages = [(3, "u3", "x" * 200), (1, "u1", "x" * 200), (2, None, "short"), (4, "u4", "short"), (5, "u5", None), (6, "u 6", long)]
