@@ -1,4 +1,7 @@
-"""Notices by which common licenses are applied to a work, each with its label."""
+"""Notices by which common licenses are applied to a work, each with its label.
+
+A blank line stands where the usual layout of the notice has one.
+"""
 
 TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -6,7 +9,7 @@ TEMPLATES = (
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met: Redistributions of source code must retain the above copyright "
+            "that the following conditions are met:\n\nRedistributions of source code must retain the above copyright "
             "notice, this list of conditions and the following disclaimer"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
@@ -17,9 +20,15 @@ TEMPLATES = (
             "(at your option) any later version"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
             "was not distributed with this file, You can obtain one at"),
-    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+    ("unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, "
                   "modify, publish, use, compile, sell, or distribute this software"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )

@@ -27,7 +27,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     ``last_word`` (smallest and largest word at which one starts, else NULL), ``base_labels``,
     ``labels`` (also those of the templates) and ``score``: 1 with a phrase, else the largest
     share of a template's words that one block of the text holds, if it reaches ``threshold``,
-    else 0. Blocks end at blank lines. NULL and empty texts have no words. Every input row
+    else 0. Blocks end at blank lines; for a template with blank lines of its own, as many more
+    neighbouring blocks count as one. If a template has all words of another and some more, those
+    must stand in the block, and the other is then not found there. NULL and empty texts have no words. Every input row
     gives one row, repeated ones too; rows without an id are told apart as well.
 
     The join is exact. Template words are ordered by how many texts hold them, rarest first;
@@ -35,10 +37,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     large enough (length filter), and still have enough words from the first common one on
     (positional filter). Only what passes is compared in full.
     """
-    sets = [(label, set(re.split(GAPS, t.lower())) - {""}) for label, t in templates]
-    vocabulary = sorted(set().union(*(s for _, s in sets)))
+    sets = [(label, set(re.split(GAPS, t.lower())) - {""}, len(re.split(BLANK_LINES, t))) for label, t in templates]
+    vocabulary = sorted(set().union(*(s for _, s, _ in sets)))
     lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    blocks = F.transform(F.split(lower, BLANK_LINES), lambda b: F.array_remove(F.split(b, GAPS), ""))
+    blocks = F.filter(F.transform(F.split(lower, BLANK_LINES), lambda b: F.array_remove(F.split(b, GAPS), "")), lambda b: F.size(b) > 0)
     known = F.array(*map(F.lit, vocabulary)).cast("array<string>")
     places = [_places(F.col("words"), phrase.split()) for phrase, _ in phrases]
     found = materialize(
@@ -61,27 +63,35 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
 
 
-def _similar_blocks(found: DataFrame, sets: list[tuple[str, set]], order: list[str], threshold: float) -> DataFrame:
+def _similar_blocks(found: DataFrame, sets: list[tuple[str, set, int]], order: list[str], threshold: float) -> DataFrame:
     """Per ``row``: labels of the templates that a block holds, and the largest share held."""
     rank = {w: i for i, w in enumerate(order)}
     entries = []
-    for label, words in sets:
+    for label, words, parts in sets:
+        apart = sorted(set().union(*(words - s for _, s, _ in sets if s < words)))
+        larger = [sorted(s - words) for _, s, _ in sets if words < s]
         ranked = sorted(words, key=rank.__getitem__)
         needed = math.ceil(threshold * len(ranked) - 1e-9)
-        entries += [(label, w, at, ranked, needed) for at, w in enumerate(ranked[:len(ranked) - needed + 1])]
-    templates = found.sparkSession.createDataFrame(entries, "label string, word string, at int, wanted array<string>, needed int")
-    rare = F.array(*map(F.lit, sorted({e[1] for e in entries}))).cast("array<string>")
+        entries += [(label, parts, w, at, ranked, needed, apart, larger) for at, w in enumerate(ranked[:len(ranked) - needed + 1])]
+    templates = found.sparkSession.createDataFrame(
+        entries, "label string, parts int, word string, at int, wanted array<string>, needed int, "
+                 "apart array<string>, larger array<array<string>>")
+    rare = F.array(*map(F.lit, sorted({e[2] for e in entries}))).cast("array<string>")
     in_order = F.array(*map(F.lit, order)).cast("array<string>")
-    blocks = (found.select("row", F.posexplode("held").alias("block", "held"))
-              .where(F.arrays_overlap("held", rare))
-              .select("row", "block", F.array_intersect(in_order, "held").alias("held")))  # rarest first
+    joined = lambda n: F.transform("held", lambda b, i: F.struct(F.lit(n).alias("joined"), F.array_distinct(
+        F.flatten(F.slice("held", i + 1, n))).alias("held")))
+    blocks = (found.select("row", F.explode(F.concat(*[joined(n) for n in sorted({p for _, _, p in sets})])).alias("block"))
+              .select("row", "block.*").where(F.arrays_overlap("held", rare))
+              .select("row", "joined", F.array_intersect(in_order, "held").alias("held")))  # rarest first
     probes = blocks.select("*", F.explode(F.array_intersect("held", rare)).alias("word"))
     # If this is the first common word, no more can be common than it and what follows on either side.
     most = 1 + F.least(F.size("held") - F.array_position("held", F.col("word")), F.size("wanted") - 1 - F.col("at"))
     shared = F.size(F.array_intersect("held", "wanted"))
+    holds = lambda words: F.size(F.array_except(words, "held")) == 0
     return (probes.join(F.broadcast(templates), "word")  # a few rows per template
+            .where(F.col("joined") == F.col("parts"))
             .where((F.size("held") >= F.col("needed")) & (most >= F.col("needed")))
-            .where(shared >= F.col("needed"))
+            .where((shared >= F.col("needed")) & holds(F.col("apart")) & ~F.exists("larger", holds))
             .groupBy("row").agg(F.collect_set("label").alias("found"), F.max(shared / F.size("wanted")).alias("share")))
 
 

@@ -117,6 +117,28 @@ def test_licenses(spark):
     assert got[4].n_words == got[5].n_words == 0 and got[6].base_labels == "gpl"
 
 
+def test_license_notices_in_their_usual_layout(spark):
+    bsd = """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice."""
+    unlicense = """This is free and unencumbered software released into the public domain.
+
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled binary."""
+    cc = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    docs = {"bsd": bsd, "unlicense": unlicense, "cc-by": cc % "", "cc-by-sa": cc % "-ShareAlike", "cc-by-nc": cc % "-NonCommercial",
+            "cc-by-nc-sa": cc % "-NonCommercial-ShareAlike", "cc-by,cc-by-sa": cc % "" + "\n\n" + cc % "-ShareAlike"}
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(docs.values())), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(got)] == list(docs)
+
+
 def test_languages_and_grades_on_held_out_rows(spark):
     rng = random.Random(2)
     kinds = {"aa": "tak mol rin sut".split(), "bb": "ovi uel aio eua".split(), "cc": "xzq wkp jyx qqw".split()}
