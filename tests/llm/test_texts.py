@@ -93,6 +93,17 @@ def test_leaks_are_found_with_many_words_replaced(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i) for i in range(100)]
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(5)
+    words = ["w%d" % i for i in range(3000)]
+    items = [(i, sentence(rng, words, n)) for i, n in enumerate((300, 700, 1000, 3000))]
+    wordy = " ".join(w + (" " + rng.choice(words)) * (k % 3 == 2) for k, w in enumerate(items[2][1].split()))
+    docs = [(i, " ".join([sentence(rng, words, 500), text, sentence(rng, words, 200)])) for i, text in [*items, (4, wordy)]]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in got.collect()) == [(i, i, 1.0) for i in range(4)] + [(4, 2, 1.0)]
+
+
 def test_mix_meets_its_targets(spark):
     docs = [(i, "w " * 10, "x", "abc"[i % 7 % 3], 0.0) for i in range(6000)] + [(9999, None, None, None, None)]
     df = spark.createDataFrame(docs, DOCS)
