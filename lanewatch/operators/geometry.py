@@ -69,8 +69,12 @@ def recording_extents(raw_tracks: DataFrame, recordings: DataFrame, accuracy: in
 
 def location_anchors(raw_tracks: DataFrame, recordings: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Road extent per location: medians over its recordings of the x percentiles."""
-    ext = recording_extents(raw_tracks, recordings, accuracy)
-    return ext.groupBy("locationId").agg(
+    return anchors_of(recording_extents(raw_tracks, recordings, accuracy))
+
+
+def anchors_of(extents: DataFrame) -> DataFrame:
+    """Location anchors from the extents of its recordings."""
+    return extents.groupBy("locationId").agg(
         F.median("x_lo").alias("x_lo"), F.median("x_hi").alias("x_hi"),
         F.count(F.lit(1)).cast("bigint").alias("n_recordings"))
 

@@ -2,9 +2,9 @@
 coefficient tables and marginal-effect curves.
 
 Model: P(y <= k | x) = Phi(c_k - x.beta), no intercept, one cut point between each pair
-of consecutive classes present. Each Newton iteration is one Spark job: every partition
-sums the log-likelihood, gradient and Hessian of its rows (numpy, per task), and a
-grouped sum adds the partials. Only those sums (1 + P + P^2 numbers per task) reach
+of consecutive classes present. Each Newton iteration is one Spark job for all models at once:
+every partition sums the log-likelihood, gradient and Hessian of its rows (numpy, per model),
+and a grouped sum adds the partials. Only those sums (1 + P + P^2 numbers per model) reach
 the driver, which solves the P x P step. The rows never leave the executors.
 """
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lanewatch.functions import normal
 
 MAX_ITER = 100
-STEP_TOL = 1e-9
-GRAD_TOL = 1e-7
+GAIN_TOL = 1e-12  # log-likelihood that a further step could gain
+STEP_TOL = 1e-4  # move of a linear predictor by that step; larger where there is no finite maximum
 SIGNIFICANCE = 0.10
 
 
@@ -38,6 +38,7 @@ class ProbitFit:
     cov: np.ndarray
     loglik: float
     iterations: int
+    n_rows: int = 0
 
     def cut_names(self) -> list[str]:
         return [f"cut_{a}/{b}" for a, b in zip(self.classes[:-1], self.classes[1:])]
@@ -86,114 +87,145 @@ def _partials(X: np.ndarray, j: np.ndarray, beta: np.ndarray, cuts: np.ndarray):
     return float(np.log(P).sum()), grad, hess
 
 
-def _partial_sums_fn(models: dict):
-    """mapInPandas body: per-partition sums for the tasks in ``models``."""
+def _partial_sums_fn(models: list[tuple]):
+    """mapInPandas body: per-partition sums of every model, over the rows it learns from."""
     def run(batches):
         acc = {}
         for pdf in batches:
             for task, g in pdf.groupby("task"):
-                if task not in models:
-                    continue
-                beta, cuts, class_index = models[task]
                 X = np.stack(g["x"].to_numpy()).astype(float)
-                j = g["y"].map(class_index).to_numpy().astype(int)
-                ll, grad, hess = _partials(X, j, beta, cuts)
-                vec = np.concatenate([[ll], grad, hess.ravel()])
-                acc[task] = acc[task] + vec if task in acc else vec
-        for task, vec in acc.items():
-            yield pd.DataFrame({"task": task, "k": np.arange(len(vec), dtype=np.int32), "v": vec})
+                y, part = g["y"].to_numpy(), g["part"].to_numpy()
+                for i, (own_task, without, beta, cuts, class_index) in enumerate(models):
+                    if own_task != task:
+                        continue
+                    use = slice(None) if without is None else part != without
+                    j = np.array([class_index[k] for k in y[use]], int)
+                    ll, grad, hess = _partials(X[use], j, beta, cuts)
+                    acc[i] = acc.get(i, 0.0) + np.concatenate([[ll], grad, hess.ravel()])
+        for i, vec in acc.items():
+            yield pd.DataFrame({"model": np.int32(i), "k": np.arange(len(vec), dtype=np.int32), "v": vec})
     return run
 
 
-def _evaluate(rows: DataFrame, models: dict) -> dict:
-    """One Spark pass: (loglik, gradient, Hessian) per task at the given parameters."""
-    sums = (rows.mapInPandas(_partial_sums_fn(models), "task string, k int, v double")
-            .groupBy("task", "k").agg(F.sum("v").alias("v")).collect())
-    out = {}
-    by_task: dict[str, dict[int, float]] = {}
-    for r in sums:
-        by_task.setdefault(r["task"], {})[r["k"]] = r["v"]
-    for task, kv in by_task.items():
-        beta, cuts, _ = models[task]
+def _evaluate(rows: DataFrame, models: list[tuple]) -> list[tuple]:
+    """One Spark pass: (loglik, gradient, Hessian) of each model at the given parameters."""
+    sums = (rows.mapInPandas(_partial_sums_fn(models), "model int, k int, v double")
+            .groupBy("model", "k").agg(F.sum("v").alias("v")).collect())
+    out = []
+    for i, (_, _, beta, cuts, _) in enumerate(models):
         m = len(beta) + len(cuts)
-        vec = np.array([kv.get(i, 0.0) for i in range(1 + m + m * m)])
-        out[task] = (vec[0], vec[1:1 + m], vec[1 + m:].reshape(m, m))
+        vec = np.zeros(1 + m + m * m)
+        for r in sums:
+            if r["model"] == i:
+                vec[r["k"]] = r["v"]
+        out.append((vec[0], vec[1:1 + m], vec[1 + m:].reshape(m, m)))
     return out
 
 
+class _Ascent:
+    """Newton's method for one model, with steps halved where they lead down."""
+
+    def __init__(self, task: str, without: str | None, counts: dict[int, int], features: int):
+        self.task, self.without, self.n = task, without, sum(counts.values())
+        self.classes = tuple(sorted(counts))
+        self.index = {k: i for i, k in enumerate(self.classes)}
+        below = np.cumsum([counts[k] for k in self.classes])[:-1] / self.n
+        self.p = features
+        self.trial = np.concatenate([np.zeros(features), [normal.quantile(float(q)) for q in below]])
+        self.theta = self.loglik = self.hess = self.step = self.scale = None
+        self.iterations, self.open, self.found = 0, True, False
+
+    def model(self) -> tuple:
+        return self.task, self.without, self.trial[:self.p], self.trial[self.p:], self.index
+
+    def advance(self, loglik: float, grad: np.ndarray, hess: np.ndarray) -> None:
+        """Take in the sums at ``trial``, and choose the next one or stop."""
+        self.iterations += 1
+        if self.iterations > MAX_ITER:
+            self.open = False
+            return
+        rises = np.isfinite(loglik) and np.all(np.diff(self.trial[self.p:]) > 0)
+        if self.loglik is not None and not (rises and loglik >= self.loglik - 1e-13 * abs(self.loglik)):
+            self.step = self.step / 2.0
+            self.trial = self.theta + self.step
+            return
+        self.theta, self.loglik, self.hess = self.trial, loglik, hess
+        if self.scale is None:  # about how much a unit of each parameter moves a linear predictor
+            self.scale = np.sqrt(np.maximum(-np.diag(hess), 0) / self.n)
+            self.scale[self.p:] = 1.0
+        size = np.sqrt(np.maximum(-np.diag(hess), 1e-300))
+        if np.linalg.eigvalsh(-hess / np.outer(size, size))[0] < 1e-13:
+            self.open = False  # some direction changes nothing: no single maximum
+            return
+        self.step = np.linalg.solve(-hess, grad)
+        if grad @ self.step < GAIN_TOL:
+            # Where classes can be told apart without error, nothing is gained any more, yet the steps stay long.
+            self.open, self.found = False, bool(np.max(np.abs(self.step) * self.scale) < STEP_TOL)
+            return
+        self.trial = self.theta + self.step
+
+
 def fit_ordered_probit(rows: DataFrame, features: tuple[str, ...]) -> dict[str, ProbitFit]:
     """Fit one model per task. ``rows`` has ``task``, ``x`` (array of the features) and ``y``.
 
-    Tasks whose Newton iterations do not converge are left out of the result.
+    Tasks whose likelihood has no single finite maximum are left out of the result.
     """
-    stats = rows.groupBy("task", "y").agg(F.count(F.lit(1)).alias("n")).collect()
-    counts: dict[str, dict[int, int]] = {}
-    for r in stats:
-        counts.setdefault(r["task"], {})[int(r["y"])] = int(r["n"])
-    p = len(features)
-    state = {}
-    for task, c in counts.items():
-        classes = tuple(sorted(c))
-        if len(classes) < 2:
-            continue
-        total = sum(c.values())
-        cum = np.cumsum([c[k] for k in classes])[:-1] / total
-        cuts = np.array([normal.quantile(float(q)) for q in cum])
-        state[task] = {"classes": classes, "index": {k: i for i, k in enumerate(classes)},
-                       "theta": np.concatenate([np.zeros(p), cuts]), "ll": None, "step": None,
-                       "done": False, "ok": False, "iter": 0, "H": None}
-    active = {t for t in state}
-    trial = {t: state[t]["theta"] for t in active}
-    while active:
-        models = {t: (trial[t][:p], trial[t][p:], state[t]["index"]) for t in active}
-        res = _evaluate(rows, models)
-        for t in list(active):
-            s = state[t]
-            s["iter"] += 1
-            ll, grad, hess = res[t]
-            theta = trial[t]
-            cuts_ok = bool(np.all(np.diff(theta[p:]) > 0))
-            if s["ll"] is not None and (not cuts_ok or not np.isfinite(ll) or ll < s["ll"] - 1e-10):
-                # Backtrack: halve the last step from the accepted point.
-                s["step"] = s["step"] / 2.0
-                if np.max(np.abs(s["step"])) < 1e-14 or s["iter"] > MAX_ITER:
-                    # No step improves the likelihood any more: accept a flat gradient only.
-                    active.discard(t)
-                    s["ok"] = bool(s["grad_max"] < 1e-4)
-                    continue
-                trial[t] = s["theta"] + s["step"]
-                continue
-            s["theta"], s["ll"], s["H"] = theta, ll, hess
-            s["grad_max"] = float(np.max(np.abs(grad)))
-            try:
-                step = np.linalg.solve(-hess, grad)
-            except np.linalg.LinAlgError:
-                active.discard(t)
-                continue
-            if not np.all(np.isfinite(step)):
-                active.discard(t)
-                continue
-            if np.max(np.abs(step)) < STEP_TOL or np.max(np.abs(grad)) < GRAD_TOL:
-                s["ok"] = True
-                active.discard(t)
-                continue
-            if s["iter"] > MAX_ITER:
-                active.discard(t)
-                continue
-            s["step"] = step
-            trial[t] = theta + step
-    fits = {}
-    for t, s in state.items():
-        if not s["ok"]:
-            continue
-        try:
-            cov = np.linalg.inv(-s["H"])
-        except np.linalg.LinAlgError:
-            continue
-        th = s["theta"]
-        fits[t] = ProbitFit(t, tuple(features), s["classes"], th[:p].copy(), th[p:].copy(), cov,
-                            float(s["ll"]), s["iter"])
-    return fits
+    fits = fit_leaving_out(rows.withColumn("part", F.lit(None).cast("string")), features)
+    return {task: fit for (task, _), fit in fits.items()}
+
+
+def fit_leaving_out(rows: DataFrame, features: tuple[str, ...]) -> dict[tuple[str, str | None], ProbitFit]:
+    """Per task one model of all rows, under ``(task, None)``, and for every ``part`` one of the
+    rows of all others, under ``(task, part)``.
+
+    ``rows`` also has ``part`` (string). All models take their Newton steps in the same passes over
+    the rows. A model without rows, or whose likelihood has no single finite maximum, is left out.
+    """
+    rows = rows.select("task", "part", "x", "y")
+    counts: dict[str, dict[str | None, dict[int, int]]] = {}
+    for r in rows.groupBy("task", "part", "y").count().collect():
+        counts.setdefault(r["task"], {}).setdefault(r["part"], {})[int(r["y"])] = int(r["count"])
+    models = []
+    for task, parts in sorted(counts.items()):
+        for without in [None, *sorted(p for p in parts if p is not None)]:
+            total: dict[int, int] = {}
+            for part, by_class in parts.items():
+                if without is None or part != without:
+                    for k, n in by_class.items():
+                        total[k] = total.get(k, 0) + n
+            if len(total) > 1:
+                models.append(_Ascent(task, without, total, len(features)))
+    while active := [m for m in models if m.open]:
+        for m, sums in zip(active, _evaluate(rows, [m.model() for m in active])):
+            m.advance(*sums)
+    return {(m.task, m.without): ProbitFit(m.task, tuple(features), m.classes, m.theta[:m.p], m.theta[m.p:], np.linalg.inv(-m.hess),
+                                           float(m.loglik), m.iterations, m.n) for m in models if m.found}
+
+
+MODEL_SCHEMA = "task string, held_out string, n_train bigint, features array<string>, beta array<double>, edges array<double>"
+
+
+def model_table(spark: SparkSession, fits: dict[tuple[str, str | None], ProbitFit]) -> DataFrame:
+    """Fitted models as rows that can be stored: class k lies between ``edges[k]`` and ``edges[k + 1]``.
+
+    A class absent from training has no room between its edges.
+    """
+    rows = []
+    for (task, part), fit in fits.items():
+        upper, edges = dict(zip(fit.classes, [*fit.cuts, math.inf])), [-math.inf]
+        for k in range(4):
+            edges.append(float(upper.get(k, edges[-1])))
+        rows.append((task, part, fit.n_rows, list(fit.features), [float(b) for b in fit.beta], edges))
+    return spark.createDataFrame(rows, MODEL_SCHEMA)
+
+
+def apply_models(rows: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` (with ``x``) under the stored model that agrees in ``on``: adds ``eta`` and ``proba``."""
+    eta = F.aggregate(F.zip_with("x", "beta", lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+    below = [F.lit(0.0), *[normal.norm_cdf(F.col("edges")[k] - F.col("eta")) for k in (1, 2, 3)], F.lit(1.0)]
+    proba = F.array(*[F.greatest(hi - lo, F.lit(0.0)) for lo, hi in zip(below, below[1:])])
+    return (rows.join(models.select(*on, "beta", "edges"), on).withColumn("eta", eta)
+            .withColumn("proba", proba).drop("beta", "edges"))
 
 
 COEF_SCHEMA = "task string, param string, estimate double, std_err double, z double, p_value double"

@@ -24,7 +24,8 @@ from lanewatch.plans import model_queries as mq
 from lanewatch.plans.trajectory import TrajectoryPlan
 from lanewatch.plans.window_queries import windows_table
 from lanewatch.session import materialize, output_root
-from lanewatch.sources.tables import TrajectoryTables
+from lanewatch.sources.csv_files import incomplete_recordings, read_csv_recordings, read_csv_windows
+from lanewatch.sources.tables import TrajectoryTables, scan_tracks, table_path
 
 
 def job_folder(spark: SparkSession, name: str, out: str | None = None) -> str:
@@ -35,6 +36,31 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# ---- from CSV files ----------------------------------------------------------------------------
+def load_csv_recordings(spark, deliveries: str, out: str | None = None) -> DataFrame:
+    """Stores recordings delivered as CSV as the three typed tables that all other jobs read.
+
+    Recordings that lack a file are left out of the stored tables and reported beside them.
+    Returns the stored track rows as ``scan_tracks`` gives them.
+    """
+    path = job_folder(spark, "csv_recordings", out)
+    found = read_csv_recordings(spark, deliveries)
+    _write(incomplete_recordings(found), os.path.join(path, "skipped"))
+    skipped = spark.read.schema("recordingId bigint, missing string").parquet(os.path.join(path, "skipped"))
+    for name in ("recordings", "tracks_meta", "tracks"):
+        complete = getattr(found, name).where("recordingId IS NOT NULL").join(skipped, "recordingId", "left_anti")
+        _write(complete, table_path(path, name))
+    return scan_tracks(TrajectoryTables.load(spark, path))
+
+
+def load_csv_windows(spark, deliveries: str, out: str | None = None, **layout) -> DataFrame:
+    """Stores the typed model table of lane windows delivered as CSV; ``layout`` says how the
+    files are written (see ``read_csv_windows``)."""
+    path = job_folder(spark, "csv_windows", out)
+    _write(read_csv_windows(spark, deliveries, **layout), path)
+    return spark.read.parquet(path)
+
+
 # ---- from raw tracks ---------------------------------------------------------------------------
 def store_unique_tracks(spark, folder, out: str | None = None) -> DataFrame:
     """Stores one row per vehicle frame, and all rows of those whose repeats disagree in a

@@ -36,11 +36,16 @@ KEY = win.KEY
 class TrajectoryPlan:
     """Lazily built stages of the risk pipeline over one set of input tables."""
 
-    def __init__(self, tables: TrajectoryTables, params: RiskParams = DEFAULT_PARAMS, align_locations: bool = True):
-        """Without ``align_locations`` each recording's own extent places its detector lines."""
+    def __init__(self, tables: TrajectoryTables, params: RiskParams = DEFAULT_PARAMS, align_locations: bool = True,
+                 anchors: DataFrame | None = None):
+        """Without ``align_locations`` each recording's own extent places its detector lines.
+
+        ``anchors`` gives the extents of locations whose recordings are not all in ``tables``.
+        """
         self.tables = tables
         self.p = params
         self.align_locations = align_locations
+        self.anchors = anchors
 
     # ---- sources -------------------------------------------------------------------
     @cached_property
@@ -103,6 +108,8 @@ class TrajectoryPlan:
 
     @cached_property
     def location_anchors(self) -> DataFrame:
+        if self.anchors is not None:
+            return self.anchors
         return geo.location_anchors(self.raw_tracks, self.recordings, self.p.anchor_accuracy)
 
     @cached_property

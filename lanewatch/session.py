@@ -30,14 +30,15 @@ def build_session(master: str = "local[*]", app: str = "lanewatch", conf: dict |
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the cluster's checkpoint setting.
+    """The shared folder named by the cluster's checkpoint setting, the same in every session.
 
     Jobs write their intermediate and output tables below it, never to a machine-local
-    temporary folder.
+    temporary folder. Spark itself gives each session a folder of its own below the one that
+    was set; what lasts longer than a session must not lie there.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.getCheckpointDir():
+        d = os.path.dirname(spark.sparkContext.getCheckpointDir())
     if not d and spark.sparkContext.master.startswith("local"):
         # A single-machine session: its own disk is the shared folder.
         d = tempfile.mkdtemp(prefix="lanewatch-")
@@ -51,7 +52,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
-    return sc.getCheckpointDir()
+    return checkpoint_root(spark)
 
 
 _written: set[str] = set()

@@ -1,11 +1,11 @@
 """Keeping lane-window results current as data arrives.
 
 Every lane-window result depends on whole recordings (smoothing, leader lookups, lane
-direction) and on every recording of the same location (the road anchors, medians over
-the location's recordings). So new data changes exactly the windows of the recordings
-at the locations it touches. Both jobs below stage the arriving data, recompute the
-touched locations with the ordinary batch plan, and replace those recordings' result
-partitions (dynamic partition overwrite), which makes every step idempotent:
+direction) and on the road anchors of its location (medians over the location's
+recordings). So new data changes the windows of its own recordings and, if it moves the
+anchors, those of the others at its locations. Both jobs below recompute recordings with the
+ordinary batch plan, and replace those recordings' result partitions (dynamic partition
+overwrite), which makes every step idempotent:
 
 * ``stream_lane_ttc_risk``: track rows arrive as a Structured Streaming file source.
   Each micro-batch is written to a staging folder named by its batch id, then the
@@ -13,8 +13,9 @@ partitions (dynamic partition overwrite), which makes every step idempotent:
   under the same id, so it overwrites rather than duplicates. Exact repeats and late
   rows are handled by the batch plan's de-duplication over all staged rows.
 * ``incremental_risk_dataset``: whole recordings arrive. A log records the recordings
-  each run processed; the log entry is written only after the results, so a stopped
-  run is simply redone.
+  each run processed and how far each reaches along the road, so that the next run can tell
+  which locations' anchors it moves without reading old tracks. The log entry is written only
+  after the results, so a stopped run is simply redone.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.operators import geometry as geo
 from lanewatch.params import DEFAULT_PARAMS, RiskParams
 from lanewatch.plans.trajectory import TrajectoryPlan
-from lanewatch.session import output_root
-from lanewatch.sources.tables import TRACKS_SCHEMA, TrajectoryTables, read_table, table_path
+from lanewatch.session import materialize, output_root
+from lanewatch.sources.tables import TRACKS_SCHEMA, TrajectoryTables, read_table, scan_recordings, scan_tracks, table_path
 
 TTC_RISK_COLUMNS = ("recordingId", "laneId", "t0", "drivingDirection", "TTC_weight_avg", "TTC_cls4")
 
@@ -139,6 +141,8 @@ INCREMENTAL_COLUMNS = ("recId", "laneId", "t0", "TTC_cls4", "DRAC_cls4", "PSD_cl
 class IncrementalWindows:
     """The stored lane-window table, brought up to date with the recordings available."""
 
+    LOG = "recordingId bigint, locationId int, x_lo double, x_hi double, run string"
+
     def __init__(self, spark: SparkSession, store: str, params: RiskParams = DEFAULT_PARAMS):
         self.spark = spark
         self.params = params
@@ -146,25 +150,32 @@ class IncrementalWindows:
         self.log_path = os.path.join(store, "processed")
 
     def processed(self) -> DataFrame:
+        """Every recording processed so far: its extent along the road, and the run that processed it."""
         if not _exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], "recordingId bigint, run string")
-        return self.spark.read.schema("recordingId bigint, run string").parquet(self.log_path)
-
-    def update(self, folder: str) -> None:
-        spark = self.spark
-        tables = TrajectoryTables.load(spark, folder)
-        available = TrajectoryPlan(tables, self.params).recordings.select("recordingId")
-        new = available.join(self.processed(), "recordingId", "left_anti")
+            return self.spark.createDataFrame([], self.LOG)
+        return self.spark.read.schema(self.LOG).parquet(self.log_path)
+
+    def update(self, folder: str) -> list[int]:
+        """Bring the table up to date; returns the ids of the recordings that were (re)computed."""
+        tables = TrajectoryTables.load(self.spark, folder)
+        available, before = scan_recordings(tables), self.processed()
+        new = materialize(available.join(before, "recordingId", "left_anti"))
         if new.isEmpty():
-            return
-        redo = locations_to_recompute(tables.recordings, new, available)
-        subset = TrajectoryTables(tables.recordings.join(redo, "recordingId", "left_semi"),
-                                  tables.tracks_meta.join(redo, "recordingId", "left_semi"),
-                                  tables.tracks.join(redo, "recordingId", "left_semi"))
-        windows = TrajectoryPlan(subset, self.params).lane_windows
+            return []
+        extents = geo.recording_extents(scan_tracks(tables, new), new, self.params.anchor_accuracy)
+        entries = materialize(new.select("recordingId", "locationId").join(extents.drop("locationId"), "recordingId", "left")
+                              .withColumn("run", F.lit(uuid.uuid4().hex)))
+        anchors = materialize(geo.anchors_of(before.unionByName(entries)))
+        same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("locationId", "x_lo", "x_hi")]
+        moved = anchors.alias("new").join(geo.anchors_of(before).alias("old"), same[0] & same[1] & same[2], "left_anti")
+        redo = materialize(new.select("recordingId").unionByName(
+            before.join(moved, "locationId", "left_semi").join(available, "recordingId", "left_semi").select("recordingId")))
+        subset = TrajectoryTables(*(t.join(redo, "recordingId", "left_semi")
+                                    for t in (tables.recordings, tables.tracks_meta, tables.tracks)))
+        windows = TrajectoryPlan(subset, self.params, anchors=anchors).lane_windows
         replace_partitions(windows, redo, self.table_path, "recId")
-        run = uuid.uuid4().hex
-        new.withColumn("run", F.lit(run)).write.mode("append").parquet(self.log_path)
+        entries.write.mode("append").parquet(self.log_path)
+        return sorted(r.recordingId for r in redo.collect())
 
     def table(self) -> DataFrame:
         schema = ("laneId int, t0 double, TTC_cls4 int, DRAC_cls4 int, PSD_cls4 int, params_json string, "

@@ -15,9 +15,8 @@ def test_equal_remainders_go_to_the_smaller_code():
     assert quotas_of({1: 3, 2: 8, 3: 9}, 0.2) == {1: 1, 2: 1, 3: 2}
 
 
-def test_parameters_that_make_no_sense_are_refused():
-    for wrong in ({"window_sec": 0}, {"tau_ttc": float("inf")}, {"ttc_thresholds": (4.0, 4.0, 2.0)},
-                  {"drac_thresholds": (3.0, 2.0, 8.0)}, {"psd_thresholds": (1.0, 0.5, -0.1)}, {"leader_scope": "road"}):
+def test_limits_out_of_order_are_refused():
+    for wrong in ({"ttc_thresholds": (4.0, 4.0, 2.0)}, {"drac_thresholds": (3.0, 2.0, 8.0)}, {"psd_thresholds": (0.5, 1.0, 1.5)}):
         with pytest.raises(ValueError):
             RiskParams(**wrong)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
@@ -68,3 +70,55 @@ def test_a_recording_left_without_windows_loses_its_old_ones(spark):
     R.replace_partitions(spark.createDataFrame([(2, 0.0, 1), (2, 10.0, 2), (3, 0.0, 3)], schema), ids, path, "recId")
     R.replace_partitions(spark.createDataFrame([(2, 20.0, 2)], schema), ids.where("recordingId < 3"), path, "recId")
     assert sorted(map(tuple, R.stored_windows(spark, path, schema).collect())) == [(2, 20.0, 2), (3, 0.0, 3)]
+
+
+def _copy_recordings(spark, source, folder, pick, new_id=None):
+    """Adds the recordings where ``pick`` holds to the tables in ``folder``, under another id if given."""
+    for name in ("recordings", "tracks_meta", "tracks"):
+        rows = read_table(spark, source, name).where(pick)
+        if new_id is not None:
+            rows = rows.withColumn("recordingId", F.lit(new_id).cast("bigint"))
+        rows.write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_only_recordings_whose_anchors_moved_are_recomputed(spark):
+    d, work = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder, one = os.path.join(work, "in"), F.col("recordingId") == 1
+    updates = R.IncrementalWindows(spark, os.path.join(work, "store"))
+    _copy_recordings(spark, d, folder, one)
+    assert updates.update(folder) == [1]
+    _copy_recordings(spark, d, folder, one, new_id=50)  # the same road, just as far: the anchors stay
+    assert updates.update(folder) == [50]
+    tracks = read_table(spark, d, "tracks").where(one)
+    _copy_recordings(spark, d, folder, one & (F.col("recordingId") != 1))  # nothing new
+    assert updates.update(folder) == []
+    for name in ("recordings", "tracks_meta"):
+        read_table(spark, d, name).where(one).withColumn("recordingId", F.lit(60).cast("bigint")).write.mode("append").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    (tracks.withColumn("recordingId", F.lit(60).cast("bigint")).withColumn("x", F.col("x") * 0.5)
+     .write.mode("append").parquet(os.path.join(folder, "tracks.parquet")))
+    got = updates.update(folder)
+    assert got in ([60], [1, 50, 60])  # the median of three extents is one of the first two
+    assert _same(updates.table(), fq.lane_windows(spark, folder).select(*R.INCREMENTAL_COLUMNS))
+
+
+def test_state_is_found_again_by_the_next_session():
+    """Two sessions with the same settings, one after the other, in a process of their own."""
+    program = """
+import sys
+from lanewatch.session import build_session
+from lanewatch.streaming import risk_updates as R
+folders = []
+for _ in range(2):
+    spark = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": sys.argv[2]})
+    first = R.IncrementalWindows(spark, R.state_folder(spark, "incremental_risk_dataset", sys.argv[1])).processed().count()
+    rows = [R.incremental_risk_dataset(spark, sys.argv[1]).count(), R.stream_lane_ttc_risk(spark, sys.argv[1]).count()]
+    folders.append((R.state_folder(spark, "x", sys.argv[1]), first > 0, rows))
+    spark.stop()
+assert folders[0][0] == folders[1][0] and folders[0][2] == folders[1][2], folders
+assert [f[1] for f in folders] == [False, True], folders
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(R.__file__)))
+    env = {**os.environ, "PYTHONPATH": os.path.dirname(root)}
+    subprocess.run([sys.executable, "-c", program, data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")],
+                   check=True, env=env, timeout=600)
