@@ -8,8 +8,6 @@ are compacted into one of the next level.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 3, least_length: int
     spark = docs.sparkSession
     whole = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     mark = F.xxhash64("text").alias("mark")  # rows of one id are told apart by their text
-    lines = F.posexplode(F.transform(F.split("text", "\n"), lambda x: _hashes(x, least_length))).alias("at", "h")
+    lines = F.posexplode(_hashes(F.split("text", "\n"), least_length)).alias("at", "h")
     held, folder = materialize_at(whole.where("doc_id IS NOT NULL").select("doc_id", mark, lines)
                                   .where("h IS NOT NULL").select("doc_id", "mark", "at", "h.*"))
     runs = LineRuns(spark, least_docs)
@@ -98,17 +96,22 @@ class LineRuns:
         self.levels = [[]]
 
     def _merge(self, runs: list[tuple[DataFrame, str]]) -> DataFrame:
-        together = reduce(DataFrame.unionByName, [run for run, _ in runs])
+        # Read as one table: Spark 4.1 takes a union of bucketed tables for grouped when it is not.
+        together = self.spark.read.schema(runs[0][0].schema).parquet(*[folder for _, folder in runs])
         docs = F.sort_array(F.array_distinct(F.flatten(F.collect_list("docs"))), asc=False)
         return together.groupBy(*HASH).agg(F.slice(docs, 1, self.least_docs).alias("docs"))
 
 
-def _hashes(line: Column, least_length: int) -> Column:
-    """Two hashes of what makes lines alike; NULL for a short line."""
-    bare = F.btrim(line, F.lit(SPACE))
-    lower = F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.when(F.length(bare) >= least_length, F.struct(
-        *[F.xxhash64(F.lit(seed), lower).alias(h) for seed, h in enumerate(HASH)]))
+def _hashes(lines: Column, least_length: int) -> Column:
+    """Two hashes per line of what makes lines alike; NULL for a short one."""
+    plain = lambda x: F.octet_length(x) == F.length(x)  # ASCII has no other letters than A-Z to change
+    lower = lambda x: F.when(plain(x), F.lower(x)).otherwise(
+        F.translate(x, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    # One step after the other: within one, Spark would compute the line anew for every use.
+    bare = F.transform(lines, lambda x: F.btrim(x, F.lit(SPACE)))
+    keys = F.transform(bare, lambda x: F.when(F.length(x) >= least_length, lower(x)))
+    return F.transform(keys, lambda x: F.when(x.isNotNull(), F.struct(
+        *[F.xxhash64(F.lit(seed), x).alias(h) for seed, h in enumerate(HASH)])))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from lanewatch.llm.line_dedup import SPACE, drop_repeated_lines
+from lanewatch.llm.line_dedup import SPACE, LineRuns, drop_repeated_lines
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -45,3 +45,12 @@ def test_line_dedup_of_odd_rows(spark):
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, lines string, mark int")
     assert found(docs) == by_hand(rows)
     assert found(docs.limit(0)) == []
+
+
+def test_compacted_runs_hold_every_line_once(spark):
+    runs = LineRuns(spark, 2)
+    for doc_id in range(9, 0, -1):  # line k stands in the documents up to k
+        runs.add(spark.createDataFrame([(k, k, doc_id) for k in range(doc_id, 10)], "h1 long, h2 long, doc_id long"))
+    assert [len(level) for level in runs.levels] == [0, 0, 1]
+    assert sorted((r.h1, r.docs) for r in runs.merged().collect()) == [(k, [k, k - 1][:k]) for k in range(1, 10)]
+    runs.release()
