@@ -80,13 +80,12 @@ def materialize_at(df):
 
 
 def materialize_sorted(df, *keys: str):
-    """As ``materialize_at``, in sorted buckets by ``keys``: joins and groups on them read the
-    buckets as they are, without a shuffle."""
+    """As ``materialize_at``, in sorted buckets by ``keys``: joins on them read the buckets as they
+    are, without a shuffle. ``df`` should be grouped by ``keys``, so that each bucket is one file."""
     spark = df.sparkSession
     path, name = work_folder(spark, "stage"), f"lanewatch_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
-     .option("path", path).saveAsTable(name))
+    df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
     _written.add(path)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the name only: the files stay, and the frame knows its buckets
