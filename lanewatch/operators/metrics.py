@@ -3,8 +3,8 @@ task metrics, for any grouping (``model, task`` for stored predictions, ``task``
 freshly fitted model).
 
 Input rows carry ``y`` (true class) and ``proba`` (array of four probabilities).
-Everything is a grouped aggregate over rows; AUROC uses per-score counts and a blocked
-running sum (see ``lanewatch.operators.quantiles``), never a sort of a whole group.
+Everything is a grouped aggregate over rows; AUROC uses running sums over ranges of scores,
+never a sort of a whole group.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewatch.session import materialize
+
 N_CLASSES = 4
 ECE_BINS = 15
 LOG_CLIP = 1e-12
@@ -101,35 +103,28 @@ def quadratic_kappa(cm: DataFrame, group=("model", "task")) -> DataFrame:
     return s.select(*g, F.when(F.col("we") != 0, 1.0 - F.col("wo") / F.col("we")).alias("qwk"))
 
 
-def macro_auroc(sc: DataFrame, group=("model", "task"), blocks: int = 64) -> DataFrame:
+def macro_auroc(sc: DataFrame, group=("model", "task"), rows_together: int = 1_000_000) -> DataFrame:
     """One-vs-rest AUROC per class, averaged; NULL when a class has no or all rows.
 
     AUC_k counts, for every score value, positives times negatives with a lower score
     plus half the negatives with the same score. Rows are first reduced to counts per
-    (group, class, score); the running count of negatives comes from per-block totals
-    and a running sum inside blocks of the score range.
+    (group, class, score). These are cut by range into parts of about ``rows_together`` rows; the
+    negatives below a score are those of the parts before, and a running sum within its own.
     """
-    g = list(group)
-    per_class = sc.select(*g, "y", F.posexplode("proba").alias("k", "score"))
-    counts = per_class.groupBy(*g, "k", "score").agg(
-        F.count_if(F.col("y") == F.col("k")).alias("pos"),
-        F.count_if(F.col("y") != F.col("k")).alias("neg"))
-    gk = [*g, "k"]
-    cuts = [i / blocks for i in range(1, blocks)]
-    sketch = counts.groupBy(*gk).agg(
-        F.percentile_approx("score", F.array(*[F.lit(c) for c in cuts]), 10000).alias("_cuts"))
-    b = counts.join(sketch, gk).withColumn("_block", F.size(F.filter("_cuts", lambda c: c < F.col("score")))).drop("_cuts")
-    bt = b.groupBy(*gk, "_block").agg(F.sum("neg").alias("_bneg"))
-    wb = Window.partitionBy(*gk).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    off = bt.withColumn("_off", F.coalesce(F.sum("_bneg").over(wb), F.lit(0))).drop("_bneg")
-    wr = Window.partitionBy(*gk, "_block").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    c = (b.join(off, [*gk, "_block"])
-         .withColumn("neg_below", F.col("_off") + F.coalesce(F.sum("neg").over(wr), F.lit(0))))
-    per_k = c.groupBy(*gk).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    auc = per_k.withColumn("auc", F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / F.col("P") / F.col("N")))
-    return auc.groupBy(*g).agg(
+    gk = [*group, "k"]
+    counts = materialize(
+        sc.select(*group, "y", F.posexplode("proba").alias("k", "score")).groupBy(*gk, "score")
+        .agg(F.count_if(F.col("y") == F.col("k")).alias("pos"), F.count_if(F.col("y") != F.col("k")).alias("neg")))
+    ranged = materialize(counts.repartitionByRange(1 + counts.count() // rows_together, *gk, "score")
+                         .withColumn("part", F.spark_partition_id()))
+    before = F.sum("_n").over(Window.partitionBy(*gk).orderBy("part")) - F.col("_n")
+    parts = ranged.groupBy(*gk, "part").agg(F.sum("neg").alias("_n")).select(*gk, "part", before.alias("_before"))
+    within = F.sum("neg").over(Window.partitionBy(*gk, "part").orderBy("score")) - F.col("neg")
+    below = F.col("_within") + F.col("_before")
+    auc = F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
+                 F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))) / F.sum("pos") / F.sum("neg"))
+    per_class = ranged.withColumn("_within", within).join(parts, [*gk, "part"]).groupBy(*gk).agg(auc.alias("auc"))
+    return per_class.groupBy(*group).agg(
         F.when((F.count(F.lit(1)) == N_CLASSES) & (F.count("auc") == N_CLASSES), F.avg("auc")).alias("auroc"))
 
 

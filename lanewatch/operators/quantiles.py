@@ -1,124 +1,89 @@
-"""Exact order statistics over large groups, without gathering a group in one task.
+"""Exact order statistics over groups of any size, from counts alone.
 
 Both exact percentiles (interpolated between order statistics) and weighted percentiles
 reduce to one question: per group, which is the first value, in ascending order, whose
 cumulative weight reaches a threshold ``t``? (For the r-th order statistic the weight
-is the row count and ``t = r + 1``.) A group may be very large - one recording can hold
-a large share of all rows - so the answer is found by narrowing:
-
-1. equal values are pre-aggregated (a heavy value collapses to one row);
-2. approximate quantile sketches (mergeable, bounded memory) cut each group's distinct
-   values into ``blocks`` blocks; per-block totals (a small table) tell which block
-   holds the threshold and how much weight lies before it;
-3. the rows of that block alone are cut again the same way, as often as needed;
-4. only the rows of the chosen (sub-)block are ordered, with a running sum.
-
-The number of narrowing steps is chosen from the largest group, so that no task orders
-more than ``SORT_LIMIT`` distinct values: none for ordinary groups, one or two for a
-recording that holds a large share of all rows.
+is the row count and ``t = r + 1``.)
+
+The value is found digit by digit. A double's bits, read as a whole number, sort like the
+double itself. They are cut into three digits; for each digit in turn, weights are summed per
+digit among the values that share the digits found so far, and the running sum over those few
+sums tells the next digit. Sums combine before they are shuffled, so one recording that holds
+a large share of all rows costs no task more than another, and no values are ever sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS = 64
-SKETCH_ACCURACY = 10000
+from lanewatch.session import materialize
+
+DIGITS = (42, 21, 0)  # lowest bit of each digit
 TIE_TOLERANCE = 1e-9
-# Largest number of distinct values one task orders with a running sum.
-SORT_LIMIT = 4_000_000
-
-
-def _narrow(rows: DataFrame, keys: list[str], value: str, blocks: int) -> DataFrame:
-    """rows: keys, value, _w, _t (threshold within these rows). Keeps only the rows of the
-    block holding each key's threshold, with ``_t`` made relative to that block."""
-    cuts = [i / blocks for i in range(1, blocks)]
-    sketch = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, F.array(*[F.lit(c) for c in cuts]), SKETCH_ACCURACY).alias("_cuts"))
-    b = (rows.join(sketch, keys).withColumn("_block", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
-         .drop("_cuts"))
-    tot = b.groupBy(*keys, "_block").agg(F.sum("_w").alias("_bw"), F.first("_t").alias("_tt"))
-    w = Window.partitionBy(*keys).orderBy("_block")
-    tot = (tot.withColumn("_end", F.sum("_bw").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_off", F.col("_end") - F.col("_bw")))
-    chosen = (tot.where(F.col("_end") >= F.col("_tt"))
-              .groupBy(*keys).agg(F.min(F.struct("_block", "_off")).alias("_c"))
-              .select(*keys, F.col("_c._block").alias("_block"), F.col("_c._off").alias("_off")))
-    return (b.join(chosen, [*keys, "_block"])
-            .withColumn("_t", F.col("_t") - F.col("_off")).drop("_block", "_off"))
-
-
-def levels_for(largest: int, blocks: int = BLOCKS, sort_limit: int | None = None) -> int:
-    """Narrowing steps that bring a group of ``largest`` distinct values under ``sort_limit``."""
-    sort_limit = SORT_LIMIT if sort_limit is None else sort_limit
-    levels = 0
-    while largest > sort_limit and levels < 3:
-        largest = largest // blocks + 1
-        levels += 1
-    return levels
-
-
-def largest_group(df: DataFrame, group) -> int:
-    """Row count of the largest group (a map-side-combined count: one small job)."""
-    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
-
-def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame,
-                   blocks: int = BLOCKS, levels: int | None = None) -> DataFrame:
+SMALLEST = 2.0 ** -1022  # below it a double's exponent no longer falls
+
+
+def sort_key(value: str) -> Column:
+    """The bits of a finite double as a whole number that sorts like the double."""
+    size = F.abs(F.col(value))
+    # The logarithm may be a rounding error off at a power of two.
+    guess = F.floor(F.log2(F.greatest(size, F.lit(SMALLEST)))).cast("int")
+    two = lambda e: F.pow(F.lit(2.0), e)
+    exponent = F.when(two(guess) > size, guess - 1).when(two(guess + 1) <= size, guess + 1).otherwise(guess)
+    exponent = F.greatest(exponent, F.lit(-1022))
+    # Twice the leading bit is counted in the exponent's place, as in the double itself.
+    bits = (exponent + 1022).cast("long") * (1 << 52) + (size / two(exponent) * float(1 << 52)).cast("long")
+    return F.when(F.col(value) < 0, -bits).otherwise(bits)
+
+
+def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame) -> DataFrame:
     """Per group and target: the first value whose cumulative weight reaches ``t``.
 
-    ``per_value``: group columns, ``value`` and its weight ``_w`` (distinct values).
-    ``targets``: group columns, a target id ``_tid`` and threshold ``t``.
-    Returns group columns, ``_tid`` and ``value``; a threshold above the group's total
-    weight finds nothing.
+    ``per_value``: group columns, ``value`` and its weight ``_w``. ``targets``: group columns, a
+    target id ``_tid`` and threshold ``t``. Returns group columns, ``_tid`` and ``value``; a
+    threshold above the group's total weight finds nothing.
     """
     g = list(group)
     keys = [*g, "_tid"]
-    if levels is None:
-        levels = levels_for(largest_group(per_value, g), blocks)
-    rows = per_value.join(targets.withColumnRenamed("t", "_t"), g)
-    for _ in range(levels):
-        rows = _narrow(rows, keys, value, blocks)
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = rows.withColumn("_cum", F.sum("_w").over(w))
-    return cum.groupBy(*keys).agg(F.min(F.when(F.col("_cum") >= F.col("_t"), F.col(value))).alias(value))
+    rows = materialize(per_value.select(*g, value, "_w", sort_key(value).alias("_bits")))
+    found = targets.select(*keys, F.col("t").alias("_t"))
+    for low in DIGITS:
+        digits, sums = F.shiftright("_bits", low).alias("_digits"), [F.sum("_w").alias("_sum"), F.min(value).alias(value)]
+        if low == DIGITS[0]:
+            sums = rows.groupBy(*g, digits).agg(*sums).join(found, g)
+        else:
+            known = F.shiftright("_bits", above) == F.col("_prefix")
+            sums = rows.join(found, g).where(known).groupBy(*keys, digits).agg(*sums, F.first("_t").alias("_t"))
+        upto = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_digits"))
+        found = (sums.withColumn("_upto", upto).where(F.col("_upto") >= F.col("_t")).groupBy(*keys)
+                 .agg(F.min(F.struct("_digits", "_upto", "_sum", "_t", value)).alias("_c"))
+                 .select(*keys, (F.col("_c._t") - (F.col("_c._upto") - F.col("_c._sum"))).alias("_t"),
+                         F.col("_c._digits").alias("_prefix"), F.col(f"_c.{value}").alias("_found")))
+        above = low
+    return found.select(*keys, F.col("_found").alias(value))
+
+
+def _wide(found: DataFrame, group: list[str], value: str, targets: int) -> DataFrame:
+    """One column per target, named by its number."""
+    return found.groupBy(*group).agg(*[F.max(F.when(F.col("_tid") == i, F.col(value))).alias(str(i)) for i in range(targets)])
 
 
 def exact_percentiles(df: DataFrame, value: str, qs: dict[str, float], group) -> DataFrame:
     """Per group: for each output name, the q-th percentile of ``value`` interpolated
     linearly between order statistics (position q * (n - 1) from 0). NULLs are ignored;
     repeated values count.
-
-    Groups of at most ``SORT_LIMIT`` rows use Spark's exact percentile aggregate, whose
-    per-group state is bounded by the group size; larger groups are narrowed first.
     """
     g = list(group)
     used = df.where(F.col(value).isNotNull())
-    largest = largest_group(used, g)
-    if largest <= SORT_LIMIT:
-        q = F.percentile(value, F.array(*[F.lit(float(v)) for v in qs.values()]))
-        out = used.groupBy(*g).agg(q.alias("_q"))
-        return out.select(*g, *[F.col("_q")[i].alias(name) for i, name in enumerate(qs)])
     per_value = used.groupBy(*g, value).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    n = per_value.groupBy(*g).agg(F.sum("_w").alias("_n"))
-    parts = []
-    for i, (name, q) in enumerate(qs.items()):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        parts.append(n.select(*g, F.lit(2 * i).alias("_tid"), (F.floor(pos) + 1).cast("double").alias("t")))
-        parts.append(n.select(*g, F.lit(2 * i + 1).alias("_tid"), (F.ceil(pos) + 1).cast("double").alias("t")))
-    targets = parts[0]
-    for p in parts[1:]:
-        targets = targets.unionByName(p)
-    found = first_reaching(per_value, g, value, targets, levels=levels_for(largest))
-    wide = found.groupBy(*g).pivot("_tid", list(range(2 * len(qs)))).agg(F.first(value))
-    out = wide.join(n, g)
-    cols = []
-    for i, (name, q) in enumerate(qs.items()):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        lo, hi = F.col(str(2 * i)), F.col(str(2 * i + 1))
-        cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
-    return out.select(*g, *cols)
+    n = materialize(used.groupBy(*g).agg(F.count(F.lit(1)).cast("double").alias("_n")))
+    places = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs.values()]
+    ranks = [rank(pos) + 1 for pos in places for rank in (F.floor, F.ceil)]
+    targets = n.select(*g, F.posexplode(F.array(*[r.cast("double") for r in ranks])).alias("_tid", "t"))
+    out = _wide(first_reaching(per_value, g, value, targets), g, value, len(ranks)).join(n, g)
+    between = lambda i, pos: F.col(str(2 * i)) + (pos - F.floor(pos)) * (F.col(str(2 * i + 1)) - F.col(str(2 * i)))
+    return out.select(*g, *[between(i, pos).alias(name) for i, (name, pos) in enumerate(zip(qs, places))])
 
 
 def weighted_percentiles(df: DataFrame, value: str, weight: str, qs: dict[str, float],
@@ -131,20 +96,14 @@ def weighted_percentiles(df: DataFrame, value: str, weight: str, qs: dict[str, f
     g = list(group)
     used = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
     per_value = used.groupBy(*g, value).agg(F.sum(weight).alias("_w"))
-    tot = used.groupBy(*g).agg(F.sum(weight).alias("_total"), F.count(F.lit(1)).cast("bigint").alias(count_name))
-    names = list(qs)
-    targets = None
-    for i, name in enumerate(names):
-        qq = min(max(float(qs[name]), 0.0), 1.0)
-        # A cumulative sum equal to q * total in exact arithmetic may land a rounding error
-        # below it, depending on the summation order; such near-ties count as reached.
-        t = tot.select(*g, F.lit(i).alias("_tid"),
-                       (F.lit(qq) * F.col("_total") - F.lit(TIE_TOLERANCE) * F.col("_total")).alias("t"))
-        targets = t if targets is None else targets.unionByName(t)
-    found = first_reaching(per_value, g, value, targets)
-    wide = found.groupBy(*g).pivot("_tid", list(range(len(names)))).agg(F.first(value))
+    tot = materialize(used.groupBy(*g).agg(F.sum(weight).alias("_total"), F.count(F.lit(1)).cast("bigint").alias(count_name)))
+    # A cumulative sum equal to q * total in exact arithmetic may land a rounding error
+    # below it, depending on the summation order; such near-ties count as reached.
+    shares = [min(max(float(q), 0.0), 1.0) - TIE_TOLERANCE for q in qs.values()]
+    targets = tot.select(*g, F.posexplode(F.array(*[F.lit(q) * F.col("_total") for q in shares])).alias("_tid", "t"))
+    wide = _wide(first_reaching(per_value, g, value, targets), g, value, len(shares))
     return (tot.join(wide, g, "left")
-            .select(*g, *[F.col(str(i)).alias(n) for i, n in enumerate(names)], count_name))
+            .select(*g, *[F.col(str(i)).alias(n) for i, n in enumerate(qs)], count_name))
 
 
 def lane_weighted_percentiles(df: DataFrame, value: str, weight: str, qs: dict[str, float]) -> DataFrame:

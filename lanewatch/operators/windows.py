@@ -30,6 +30,7 @@ from lanewatch.params import (DEFAULT_PARAMS, EDIE_DENSITY_FLOOR, EDIE_TIME_GATE
 
 KEY = ("recordingId", "laneId", "t0")
 WINDOW_EPS = 1e-9
+JERK_ROUNDING = 1e-9  # m/s³; a jerk of exactly the limit is not hard, however it was summed up
 
 
 def _window_bounds(W: float, stride: float):
@@ -94,12 +95,28 @@ def active_windows(windowed: DataFrame, lanes: DataFrame, W: float = 10.0, strid
 
 def frame_aggregates(windowed: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Frame-grain aggregates per window (see module docstring)."""
+    return windowed.groupBy(*KEY).agg(
+        *_traffic_sums(p),
+        F.percentile("psd", Q_HIGH).alias("PSD_p95"),
+        F.count("ttc_min").alias("ttc_frames"),
+        F.percentile("ttc_min", Q_LOW).alias("ttc_frames_q"),
+        F.count("drac_max").alias("drac_frames"),
+        F.percentile("drac_max", Q_HIGH).alias("drac_frames_q"),
+    )
+
+
+def traffic_aggregates(windowed: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """What the traffic features need per window; the frames need no leaders."""
+    return windowed.groupBy(*KEY).agg(*_traffic_sums(p), F.count_distinct("id").alias("nveh"))
+
+
+def _traffic_sums(p: RiskParams) -> list[Column]:
     lo = F.least("X_up", "X_down") + p.boundary_m
     hi = F.greatest("X_up", "X_down") - p.boundary_m
     in_seg = (F.col("x") >= lo) & (F.col("x") <= hi)
     v_seg = F.when(in_seg, F.col("v_abs"))
     brake = F.greatest(-F.col("xAcceleration_s"), F.lit(0.0))
-    return windowed.groupBy(*KEY).agg(
+    return [
         F.max("frameRate").alias("fps"),
         F.max(hi - lo).alias("seg_len"),
         F.count_if("cross_U").alias("n_up"),
@@ -115,13 +132,8 @@ def frame_aggregates(windowed: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> Dat
         F.sum(brake * brake).alias("brk_sum"),
         F.count_if(F.col("xAcceleration_s").isNull()).alias("acc_nulls"),
         F.count("jerk").alias("jerk_n"),
-        F.count_if(F.col("jerk") < -p.jerk_thr).alias("jerk_hard"),
-        F.percentile("psd", Q_HIGH).alias("PSD_p95"),
-        F.count("ttc_min").alias("ttc_frames"),
-        F.percentile("ttc_min", Q_LOW).alias("ttc_frames_q"),
-        F.count("drac_max").alias("drac_frames"),
-        F.percentile("drac_max", Q_HIGH).alias("drac_frames_q"),
-    )
+        F.count_if(F.col("jerk") < -p.jerk_thr - JERK_ROUNDING).alias("jerk_hard"),
+    ]
 
 
 def vehicle_aggregates(windowed: DataFrame) -> DataFrame:
@@ -251,11 +263,27 @@ def bucket_aggregates(buckets: DataFrame) -> DataFrame:
 def window_features(active: DataFrame, frame_agg: DataFrame, vehicle_agg: DataFrame,
                     bucket_agg: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """All traffic features, risk values and labels per active window."""
-    W = float(p.window_sec)
     j = (active.drop("n_up", "n_down")
          .join(frame_agg, list(KEY), "left")
          .join(vehicle_agg, list(KEY), "left")
          .join(bucket_agg, list(KEY), "left"))
+    return _risk_features(_traffic_features(j, p))
+
+
+def traffic_windows(windowed: DataFrame, lanes: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """The traffic features of ``window_features`` per active window, in one pass over frames
+    whose leaders were never looked up."""
+    per_window = traffic_aggregates(windowed, p)
+    if p.keep_empty:
+        per_window = window_spine(lanes.select("recordingId", "laneId", "duration"), p.window_sec, p.stride_sec).drop(
+            "duration").join(per_window, list(KEY), "left")
+    else:
+        per_window = per_window.where("n_up + n_down > 0").join(lanes.select("recordingId", "laneId"), ["recordingId", "laneId"], "left_semi")
+    return _traffic_features(per_window, p)
+
+
+def _traffic_features(j: DataFrame, p: RiskParams) -> DataFrame:
+    W = float(p.window_sec)
     c = F.col
     n_up = F.coalesce(c("n_up"), F.lit(0))
     n_down = F.coalesce(c("n_down"), F.lit(0))
@@ -288,13 +316,19 @@ def window_features(active: DataFrame, frame_agg: DataFrame, vehicle_agg: DataFr
                                      F.coalesce(c("brk_sum"), F.lit(0.0)) / F.coalesce(c("fps"), F.lit(1.0))
                                      / (nveh + EPS)))
          .withColumn("JBR", F.when(c("jerk_n") > 0, c("jerk_hard") / c("jerk_n"))))
+    for m in ("rq_rel", "rk_rel", "UD", "DD", "K_EDIE", "QKV_relerr_q", "CV_v", "E_BRK", "JBR"):
+        j = j.withColumn(f"{m}_mask", flag(c(m).isNotNull()))
+    return j
+
+
+def _risk_features(j: DataFrame) -> DataFrame:
+    c = F.col
+    nveh = c("Nveh_win_q")
     need = F.greatest(F.lit(2), F.least(F.lit(5), F.ceil(0.1 * F.greatest(F.lit(1), nveh))))
     j = (j.withColumn("TTC_p05", F.when(c("ttc_vehicles") >= need, c("ttc_vehicles_q"))
                       .when(c("ttc_frames") >= MIN_VALID_FRAMES, c("ttc_frames_q")))
          .withColumn("DRAC_p95", F.when(c("drac_vehicles") >= need, c("drac_vehicles_q"))
                      .when(c("drac_frames") >= MIN_VALID_FRAMES, c("drac_frames_q"))))
-    for m in ("rq_rel", "rk_rel", "UD", "DD", "K_EDIE", "QKV_relerr_q", "CV_v", "E_BRK", "JBR"):
-        j = j.withColumn(f"{m}_mask", flag(c(m).isNotNull()))
     for up in ("TTC", "DRAC", "PSD"):
         j = (j.withColumn(f"{up}_cls4", F.coalesce(c(f"{up}_cls4"), F.lit(-1)))
              .withColumn(f"{up}_cls_mask", F.coalesce(c(f"{up}_cls_mask"), F.lit(0))))

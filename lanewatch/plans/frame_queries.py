@@ -215,56 +215,60 @@ def assign_windows(spark, folder, W: float = 10.0, stride: float = 10.0) -> Data
 def active_windows(spark, folder, keep_empty: bool = False) -> DataFrame:
     """Lane windows with at least one detector crossing (or all with keep_empty)."""
     plan = plan_for(spark, folder, DEFAULT_PARAMS.with_(keep_empty=keep_empty))
-    return plan.active_windows
+    return win.active_windows(plan.traffic_frames, plan.lanes, plan.p.window_sec, plan.p.stride_sec, keep_empty)
 
 
 def _features(spark, folder, cols) -> DataFrame:
     return plan_for(spark, folder).window_features.select(*KEY, *cols)
 
 
+def _traffic(spark, folder, cols) -> DataFrame:
+    return plan_for(spark, folder).traffic_windows.select(*KEY, *cols)
+
+
 def section_flow(spark, folder) -> DataFrame:
     """Flow at the two detector lines per lane window, veh/s."""
-    return _features(spark, folder, ["UF", "DF"])
+    return _traffic(spark, folder, ["UF", "DF"])
 
 
 def section_speed_length(spark, folder) -> DataFrame:
     """Mean speed and length of the crossings at each line per lane window."""
-    return _features(spark, folder, ["UAS", "UAL", "DAS", "DAL", "UAS_mask", "UAL_mask", "DAS_mask", "DAL_mask"])
+    return _traffic(spark, folder, ["UAS", "UAL", "DAS", "DAL", "UAS_mask", "UAL_mask", "DAS_mask", "DAL_mask"])
 
 
 def section_density(spark, folder) -> DataFrame:
     """Density at each detector line per lane window, veh/m."""
-    return _features(spark, folder, ["UD", "DD", "UD_mask", "DD_mask"])
+    return _traffic(spark, folder, ["UD", "DD", "UD_mask", "DD_mask"])
 
 
 def flow_density_gradients(spark, folder) -> DataFrame:
     """Relative change of flow and density between the lines per lane window."""
-    return _features(spark, folder, ["rq_rel", "rk_rel", "rq_rel_mask", "rk_rel_mask"])
+    return _traffic(spark, folder, ["rq_rel", "rk_rel", "rq_rel_mask", "rk_rel_mask"])
 
 
 def edie_density(spark, folder) -> DataFrame:
     """Space-time density over the detector segment per lane window, veh/km."""
-    return _features(spark, folder, ["K_EDIE", "K_EDIE_mask"])
+    return _traffic(spark, folder, ["K_EDIE", "K_EDIE_mask"])
 
 
 def density_consistency(spark, folder) -> DataFrame:
     """Line density against space-time density per lane window."""
-    return _features(spark, folder, ["K_QV", "QKV_relerr_q", "QKV_relerr_q_mask"])
+    return _traffic(spark, folder, ["K_QV", "QKV_relerr_q", "QKV_relerr_q_mask"])
 
 
 def speed_variation(spark, folder) -> DataFrame:
     """Coefficient of variation of speed in the segment per lane window."""
-    return _features(spark, folder, ["CV_v", "CV_v_mask"])
+    return _traffic(spark, folder, ["CV_v", "CV_v_mask"])
 
 
 def braking_exposure(spark, folder) -> DataFrame:
     """Braking exposure per vehicle and distinct vehicles per lane window."""
-    return _features(spark, folder, ["E_BRK", "E_BRK_mask", "Nveh_win_q"])
+    return _traffic(spark, folder, ["E_BRK", "E_BRK_mask", "Nveh_win_q"])
 
 
 def jerk_ratio(spark, folder) -> DataFrame:
     """Share of hard negative jerks per lane window."""
-    return _features(spark, folder, ["JBR", "JBR_mask"])
+    return _traffic(spark, folder, ["JBR", "JBR_mask"])
 
 
 def ttc_quantile(spark, folder) -> DataFrame:

@@ -109,9 +109,9 @@ def stored_window_schema(sample: DataFrame) -> T.StructType:
 
 def write_window_table(windows: DataFrame, path: str) -> None:
     """Writes windows partitioned by ``recId`` with the stored column order; only the
-    partitions of the recordings being written are replaced."""
+    partitions of the recordings being written are replaced. Few tasks write to each of them."""
     cols = [F.col(c) if c in windows.columns else F.lit(None).cast("double").alias(c) for c in STORED_COLUMNS]
-    (windows.select(*cols).write.mode("overwrite")
+    (windows.select(*cols).hint("rebalance", "recId").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("recId").parquet(path))
 

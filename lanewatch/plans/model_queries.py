@@ -34,12 +34,12 @@ def feature_columns(scaled: bool = False) -> tuple[str, ...]:
     return tuple(f"{c}_z" for c in MODEL_FEATURES) if scaled else MODEL_FEATURES
 
 
-def task_rows(split: DataFrame, side: str, scaled: bool = False) -> DataFrame:
+def task_rows(split: DataFrame, side: str, scaled: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Rows of one split side in long form: one per row and task, ``x`` the feature
     array and ``y`` that task's label."""
     cols = feature_columns(scaled)
     rows = split.where(F.col("split") == side)
-    parts = [rows.select(F.lit(t).alias("task"), "recId", "laneId", "t0",
+    parts = [rows.select(F.lit(t).alias("task"), "recId", "laneId", "t0", *also,
                          F.array(*[F.col(c) for c in cols]).alias("x"),
                          F.col(LABEL_OF[t]).cast("int").alias("y"))
              for t in TASKS]
@@ -226,7 +226,7 @@ def tree_table(spark: SparkSession, models: dict) -> DataFrame:
 
 
 # ---- Shapley values -----------------------------------------------------------------------------
-SHAP_SCHEMA = ("recId bigint, laneId int, t0 double, task string, class int, x array<double>, "
+SHAP_SCHEMA = ("recId bigint, laneId int, t0 double, position int, task string, class int, x array<double>, "
                "shap array<double>, base_value double, margin double")
 
 
@@ -245,7 +245,10 @@ def _shap_fn(models: dict):
 
 def shap_arrays(split: DataFrame, models: dict) -> DataFrame:
     """One row per test row, task and class: feature values ``x`` and their Shapley values ``shap``."""
-    test = task_rows(split, "test").select("recId", "laneId", "t0", "task", "x")
+    # Rows that share a window are numbered by their values, so that all tasks number them alike.
+    place = F.row_number().over(Window.partitionBy("recId", "laneId", "t0").orderBy(*MODEL_FEATURES, *LABELS))
+    numbered = split.where(F.col("split") == "test").withColumn("position", place)
+    test = task_rows(numbered, "test", also=("position",)).select("recId", "laneId", "t0", "position", "task", "x")
     return test.mapInPandas(_shap_fn(models), SHAP_SCHEMA)
 
 
@@ -254,7 +257,7 @@ def shap_rows(arrays: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
     return (arrays.select("*", F.explode(F.arrays_zip(names.alias("feature"), F.col("x").alias("feature_value"),
                                                       F.col("shap").alias("value"))).alias("_f"))
-            .select("recId", "laneId", "t0", "task", "class", F.col("_f.feature").alias("feature"),
+            .select("recId", "laneId", "t0", "position", "task", "class", F.col("_f.feature").alias("feature"),
                     F.col("_f.feature_value").alias("feature_value"), F.col("_f.value").alias("shap"), "base_value", "margin"))
 
 

@@ -157,6 +157,17 @@ class TrajectoryPlan:
     def frame_ssm(self) -> DataFrame:
         return safety.worst_leader(safety.frame_ssm(safety.effective_gap(self.with_leaders, self.p), self.p))
 
+    # ---- windows of traffic alone -----------------------------------------------------------
+    @cached_property
+    def traffic_frames(self) -> DataFrame:
+        """Frames of lanes with detector lines, one row per window; no leaders, no risk."""
+        lanes = self.lanes.select("recordingId", "laneId")
+        return win.assign_windows(self.aligned.join(lanes, ["recordingId", "laneId"], "left_semi"), self.p.window_sec, self.p.stride_sec)
+
+    @cached_property
+    def traffic_windows(self) -> DataFrame:
+        return win.traffic_windows(self.traffic_frames, self.lanes, self.p)
+
     # ---- windows -----------------------------------------------------------------------------
     @cached_property
     def window_frames(self) -> DataFrame:

@@ -3,6 +3,8 @@ repeated keys)."""
 
 from __future__ import annotations
 
+import struct
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck
@@ -90,12 +92,9 @@ def test_weighted_percentile_equals_sorted_running_sum(spark):
         assert got[(rec, lane)]["n_frames"] == len(g)
 
 
-def test_exact_percentiles_on_a_heavy_group(spark, monkeypatch):
+def test_exact_percentiles_of_unequal_groups(spark):
     import numpy as np
-    from lanewatch.operators import quantiles
     from lanewatch.operators.quantiles import exact_percentiles
-    # A small limit sends the large group down the narrowing path.
-    monkeypatch.setattr(quantiles, "SORT_LIMIT", 1000)
     rng = np.random.default_rng(1)
     # Made-up values: one large group with many repeats and one tiny group.
     vals = np.round(rng.normal(size=20000), 2)
@@ -107,19 +106,38 @@ def test_exact_percentiles_on_a_heavy_group(spark, monkeypatch):
     assert out[2]["mid"] == 6.0
 
 
-def test_narrowing_gives_the_same_order_statistics(spark):
+def test_bits_sort_like_their_doubles(spark):
+    from lanewatch.operators.quantiles import sort_key
+    values = [-1.7e308, -3.0, -2.0, -1.9999999999999998, -1e-310, 0.0, 5e-324, 2.2250738585072014e-308, 1e-300, 0.1, 0.10000000000000002,
+              0.5, 0.9999999999999999, 1.0, 1.0000000000000002, 8.0, 1e15, 1.7976931348623157e308]
+    keys = {r.v: r.k for r in spark.createDataFrame([(v,) for v in values], "v double").select("v", sort_key("v").alias("k")).collect()}
+    assert [keys[v] for v in values] == sorted(set(keys.values()))
+    assert all(keys[v] == int.from_bytes(struct.pack(">d", v)) for v in values if v >= 0)
+
+
+def test_weighted_values_are_found_as_by_a_running_sum(spark):
     import numpy as np
-    from pyspark.sql import functions as F
     from lanewatch.operators.quantiles import first_reaching
     rng = np.random.default_rng(2)
-    # Made-up weighted values in two groups.
-    rows = [(int(g), float(v), float(w)) for g, v, w in
-            zip(rng.integers(0, 2, 5000), np.round(rng.normal(size=5000), 3), rng.uniform(0.1, 1.0, 5000))]
-    df = spark.createDataFrame(rows, "g int, v double, w double")
-    per_value = df.groupBy("g", "v").agg(F.sum("w").alias("_w"))
-    totals = df.groupBy("g").agg(F.sum("w").alias("tot"))
-    targets = (totals.select("g", F.lit(0).alias("_tid"), (0.3 * F.col("tot")).alias("t"))
-               .unionByName(totals.select("g", F.lit(1).alias("_tid"), (0.9 * F.col("tot")).alias("t"))))
-    results = [sorted(tuple(r) for r in first_reaching(per_value, ["g"], "v", targets, blocks=8,
-                                                       levels=k).collect()) for k in (0, 1, 2)]
-    assert results[0] == results[1] == results[2]
+    # Made-up weighted values in two groups, some of them close together.
+    values = np.concatenate([np.round(rng.normal(size=2000), 2), 7.0 + rng.integers(0, 50, 1000) * 1e-14])
+    rows = [(int(i % 2), float(v), float(1 + i % 5)) for i, v in enumerate(values)]
+    per_value = spark.createDataFrame(rows, "g int, v double, _w double").groupBy("g", "v").agg(F.sum("_w").alias("_w"))
+    thresholds = [1.0, 500.0, 2000.0, 3500.0, 4400.0, 1e6]
+    targets = spark.createDataFrame([(g, i, t) for g in (0, 1) for i, t in enumerate(thresholds)], "g int, _tid int, t double")
+    want = set()
+    for g in (0, 1):
+        own = sorted((v, w) for k, v, w in rows if k == g)
+        run = np.cumsum([w for _, w in own])
+        want |= {(g, i, own[int(np.argmax(run >= t))][0]) for i, t in enumerate(thresholds) if run[-1] >= t}
+    assert {tuple(r) for r in first_reaching(per_value, ["g"], "v", targets).collect()} == want and len(want) == 10
+
+
+def test_traffic_windows_need_no_leaders(spark):
+    d = data_dir("sf0.001")
+    features = ["UF", "DF", "UAS", "DAL", "UD", "rq_rel", "rk_rel", "K_EDIE", "QKV_relerr_q", "CV_v", "E_BRK", "JBR", "Nveh_win_q", "UD_mask"]
+    plan = fq.plan_for(spark, d)
+    rounded = lambda df: df.select(*fq.KEY, *[F.round(c, 9).alias(c) for c in features])
+    lean, full = rounded(plan.traffic_windows), rounded(plan.window_features)
+    assert lean.count() == full.count() > 0 and lean.exceptAll(full).count() == 0
+    assert "lead_x" not in fq.section_flow(spark, d)._jdf.queryExecution().optimizedPlan().toString()
