@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pytest
 
+from lanewatch.functions import normal
 from lanewatch.operators import boosting, probit, shapley
 from lanewatch.params import MODEL_FEATURES
 from lanewatch.plans import model_queries
@@ -176,7 +177,7 @@ def test_dependence_picks_the_feature_that_moves_the_shapley_values(spark):
     X = rng.normal(size=(50, 12))
     phi = rng.normal(size=(50, 12))
     phi[:, 0] = 3 * X[:, 5]
-    rows = [(1, 2, 0.0, "TTC", 0, x.tolist(), p.tolist(), 0.0, float(p.sum())) for x, p in zip(X, phi)]  # one repeated key
+    rows = [(1, 2, 0.0, 1, "TTC", 0, x.tolist(), p.tolist(), 0.0, float(p.sum())) for x, p in zip(X, phi)]  # one repeated key
     arrays = spark.createDataFrame(rows, model_queries.SHAP_SCHEMA)
     got = model_queries.shap_dependence_of(arrays).collect()
     assert len(got) == 50 * 12
@@ -185,3 +186,71 @@ def test_dependence_picks_the_feature_that_moves_the_shapley_values(spark):
     want = {f: MODEL_FEATURES[j] for f, j in zip(MODEL_FEATURES, strength.argmax(axis=1))}
     assert {r.feature: r.interaction_feature for r in got} == want
     assert want[MODEL_FEATURES[0]] == MODEL_FEATURES[5]
+
+
+def _fit(p_values=(0.01, 0.5)):
+    """A made-up fit of two features with given p-values: cuts at 0 and 1, class 2 never seen."""
+    z = [-normal.quantile(p / 2) for p in p_values]
+    se = np.array([2.0 / z[0], 0.5 / z[1], 0.1, 0.1])
+    return probit.ProbitFit("TTC", ("a", "b"), (0, 1, 3), np.array([2.0, -0.5]), np.array([0.0, 1.0]), np.diag(se ** 2), -10.0, 3)
+
+
+def test_insignificant_coefficients_are_blank(spark):
+    rows = {r.param: r.TTC for r in probit.significant_coefficients(spark, {"TTC": _fit()}, ("a", "b"), ("TTC",)).collect()}
+    assert rows == {"a": 2.0, "b": None}
+
+
+def test_probit_probabilities_by_hand(spark):
+    row = spark.createDataFrame([(1, 2, 0.0, 0.25, 1.0, 1)], "recId long, laneId int, t0 double, a double, b double, TTC_cls4 int")
+    got = probit.predict(row, {"TTC": _fit()}, label_of=lambda t: "TTC_cls4").first()
+    # eta is 0: half below the first cut, 84.13% below the second.
+    assert got.y == 1 and got.proba == pytest.approx([0.5, 0.3413447, 0.0, 0.1586553], abs=1e-7)
+
+
+def test_marginal_effects_follow_the_feature(spark):
+    train = spark.createDataFrame([(0.0, 1.0), (1.0, 3.0)], "a double, b double")
+    curve = sorted(probit.marginal_effects(train, {"TTC": _fit()}, "a", ("a", "b"), points=3).collect(), key=lambda r: r.point)
+    assert [r.value for r in curve] == [0.0, 0.5, 1.0]
+    # b stays at its mean of 2, so eta is -1, 0 and 1.
+    assert [r.p0 for r in curve] == pytest.approx([0.8413447, 0.5, 0.1586553], abs=1e-7)
+    assert [r.p3 for r in curve] == pytest.approx([0.0227501, 0.1586553, 0.5], abs=1e-7)
+
+
+def _stump(feature, gain, left, right):
+    t = boosting.Tree(1)
+    t.feature[0], t.threshold[0], t.gain[0], t.value[1], t.value[2] = feature, 0.5, gain, left, right
+    t.cover[:3] = [4.0, 3.0, 1.0]
+    return t
+
+
+def test_importance_and_prediction_of_hand_made_trees(spark):
+    booster = boosting.Booster(boosting.FitSpec(0, "TTC"))
+    booster.trees = [[_stump(0, 3.0, 0.0, 1.0), _stump(1, 1.0, 0.0, 0.0), _stump(0, 5.0, 0.0, 0.0), _stump(0, 1.0, 0.0, 0.0)]]
+    # Mean gains: 3 for the first feature, 1 for the second.
+    assert boosting.feature_importance(booster, 2) == pytest.approx([0.75, 0.25])
+    rows = spark.createDataFrame([("TTC", [1.0, 0.0]), ("TTC", [0.0, 0.0]), ("other", [1.0, 0.0])], "task string, x array<double>")
+    got = rows.mapInPandas(boosting.predict_fn({"TTC": booster}, 2), "task string, proba array<double>").collect()
+    share = math.e / (math.e + 3)
+    assert sorted(r.proba for r in got) == [pytest.approx([0.25] * 4), pytest.approx([share, *[(1 - share) / 3] * 3])]
+
+
+def test_shapley_importance_groups_the_rest(spark):
+    rows = [("TTC", f, v) for f, v in (("a", 3.0), ("a", -5.0), ("b", 4.0), ("b", 0.0), ("c", -1.0), ("c", 1.0), ("d", 1.0), ("d", 1.0))]
+    got = model_queries.shap_importance_of(spark.createDataFrame(rows, "task string, feature string, shap double"), top=2).collect()
+    assert sorted((r["rank"], r.feature, r.mean_abs, r.pct) for r in got) == [(1, "a", 4.0, 50.0), (2, "b", 2.0, 25.0), (3, "Others", 2.0, 25.0)]
+
+
+def test_repeated_windows_are_numbered_in_shapley_values(spark):
+    values = [(1, 2, 0.0, *[float(k)] * 12, 0, 0, 0, "test") for k in (0, 1, 1)] + [(1, 2, 10.0, *[0.0] * 12, 0, 0, 0, "test")]
+    columns = ["recId long, laneId int, t0 double", *[f"{c} double" for c in MODEL_FEATURES], "TTC_cls4 int, DRAC_cls4 int, PSD_cls4 int, split string"]
+    booster = boosting.Booster(boosting.FitSpec(0, "TTC"))
+    booster.trees = [[_stump(0, 1.0, 0.0, 1.0) for _ in range(4)]]
+    rows = model_queries.shap_rows(model_queries.shap_arrays(spark.createDataFrame(values, ", ".join(columns)), {"TTC": booster})).collect()
+    key = ["recId", "laneId", "t0", "position", "task", "class", "feature"]
+    assert len(rows) == 4 * 4 * 12 == len({tuple(r[c] for c in key) for r in rows})
+    sums = {}
+    for r in rows:
+        at = (r.t0, r.position, r["class"])
+        sums[at] = sums.get(at, r.base_value) + r.shap
+        assert r.margin == (1.0 if r.position > 1 else 0.0)
+    assert all(total == pytest.approx(float(at[1] > 1)) for at, total in sums.items())
