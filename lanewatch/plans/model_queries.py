@@ -167,28 +167,31 @@ def grid_points():
 
 
 def with_folds(train: DataFrame, rows_per_task: int, seed: int = 42) -> DataFrame:
-    """About ``rows_per_task`` rows of each task at most, classes in proportion, in stratified folds.
+    """All rows in stratified folds; about ``rows_per_task`` of each task at most are ``sampled``,
+    classes in proportion.
 
-    Rows of each task and class are put in a seeded hash order; the first ones are taken and
-    dealt to folds 0, 1, 2 in turn.
+    Rows of each task and class are put in a seeded hash order and dealt to folds 0, 1, 2 in
+    turn; the first ones are the sample.
     """
     sizes = train.groupBy("task", "y").agg(F.count("*").alias("_n"))
     share = F.least(F.lit(1.0), rows_per_task / F.sum("_n").over(Window.partitionBy("task")))
     wanted = sizes.select("task", "y", F.ceil(F.col("_n") * share).alias("_wanted"))
     return (ds.positions_within(train, ["task", "y"], seed).join(wanted, ["task", "y"])
-            .where("_pos < _wanted").withColumn("fold", (F.col("_pos") % FOLDS).cast("int")).drop("_pos", "_wanted"))
+            .withColumn("sampled", F.col("_pos") < F.col("_wanted")).withColumn("fold", (F.col("_pos") % FOLDS).cast("int"))
+            .drop("_pos", "_wanted"))
 
 
 def grid_search(train: DataFrame, rows_per_task: int = 20_000, seed: int = 42):
     """Mean held-out accuracy of every grid point per task, and the best point per task.
 
-    Settings are compared on at most about ``rows_per_task`` rows of each task; the chosen
-    ones are meant to be refit on all rows.
+    Settings are fitted to at most about ``rows_per_task`` rows of each task, and their accuracy
+    is that on all held-out rows; the chosen ones are meant to be refit on all rows.
     """
     settings = [(t, d, lr, lam) for t in TASKS for d in GRID["max_depth"]
                 for lr in GRID["learning_rate"] for lam in GRID["reg_lambda"]]
     names = ["max_depth", "learning_rate", "n_estimators", "reg_lambda"]
-    scores = (boosting.cross_validate(with_folds(train, rows_per_task, seed), settings, GRID["n_estimators"], N_FEATURES)
+    rows = materialize(with_folds(train, rows_per_task, seed))
+    scores = (boosting.cross_validate(rows, settings, GRID["n_estimators"], N_FEATURES, rows.where("sampled"))
               .groupBy("task", *names).agg(F.avg("accuracy").alias("accuracy")).collect())
     accuracy = {(r.task, *(r[n] for n in names)): round(r.accuracy, 12) for r in scores}
     table, best = [], {}

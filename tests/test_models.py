@@ -168,8 +168,18 @@ def test_cross_validation_equals_training_on_the_other_folds(spark):
 def test_folds_take_a_bounded_share_of_every_class(spark):
     rows = [("T", [float(i)], int(i % 10 == 0)) for i in range(1000)]
     df = spark.createDataFrame(rows, "task string, x array<double>, y int")
-    counts = {(r.y, r.fold): r["count"] for r in model_queries.with_folds(df, 300).groupBy("y", "fold").count().collect()}
+    folds = model_queries.with_folds(df, 300)
+    counts = {(r.y, r.fold): r["count"] for r in folds.where("sampled").groupBy("y", "fold").count().collect()}
     assert counts == {(0, f): 90 for f in range(3)} | {(1, f): 10 for f in range(3)}
+    assert folds.count() == 1000
+
+
+def test_accuracy_covers_rows_outside_of_the_sample(spark):
+    # The sample says that low values are of class 0; of all rows only half of them are.
+    rows = [("T", [float(i % 10)], int(i % 10 >= 5) if i < 60 else 1, i % 3, i < 60) for i in range(120)]
+    df = spark.createDataFrame(rows, "task string, x array<double>, y int, fold int, sampled boolean")
+    got = boosting.cross_validate(df, [("T", 1, 0.3, 1.0)], (3,), 1, df.where("sampled")).collect()
+    assert len(got) == 3 and sum(r.accuracy for r in got) / 3 == pytest.approx(0.75)
 
 
 def test_dependence_picks_the_feature_that_moves_the_shapley_values(spark):
