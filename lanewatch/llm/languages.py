@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -13,6 +14,7 @@ from lanewatch.llm.linear import Examples, descend, labelled_sample, sigmoid
 from lanewatch.llm.texts import map_texts
 
 SIZE = 1 << 12
+TOGETHER = 2048  # sampled texts whose features are laid out at a time
 UNKNOWN = "und"
 # Letters in lower case; everything else that is ASCII becomes a gap. UTF-8 bytes above 127 stay.
 LETTERS = np.array([c if c >= 128 or 97 <= c < 123 else c + 32 if 65 <= c < 91 else 0 for c in range(256)], np.uint32)
@@ -69,16 +71,23 @@ def fit_languages(docs: DataFrame, learn: Column, per_language: int = 1000, pena
     codes = codewords(len(names))
     if not codes.shape[1]:
         return LanguageModel(names, np.zeros((SIZE, 0)), np.zeros(0))
-    dense = np.zeros((x.n, SIZE), np.float32)
-    dense[x.row, x.at] = x.value
     sign = codes[np.searchsorted(names, x.target)].astype(np.float32)
+    edges = np.searchsorted(x.row, np.arange(0, x.n + TOGETHER, TOGETHER))
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few rows of features at a time, with their codewords."""
+        for k, (lo, hi) in enumerate(zip(edges, edges[1:])):
+            own = sign[k * TOGETHER:(k + 1) * TOGETHER]
+            dense = np.zeros((len(own), SIZE), np.float32)
+            dense[x.row[lo:hi] - k * TOGETHER, x.at[lo:hi]] = x.value[lo:hi]
+            yield dense, own
 
     def gradient(w: np.ndarray) -> np.ndarray:
         w = w.reshape(SIZE, -1)
-        return (dense.T @ (-sign * sigmoid(-sign * (dense @ w))) / x.n + penalty * w).ravel()
+        return (sum(f.T @ (-own * sigmoid(-own * (f @ w))) for f, own in blocks()) / x.n + penalty * w).ravel()
 
     w = descend(gradient, np.zeros(SIZE * codes.shape[1], np.float32), steps=60, rate=0.5).reshape(SIZE, -1)
-    right = ((dense @ w) * sign > 0).mean(axis=0)
+    right = sum(((f @ w) * own > 0).sum(axis=0) for f, own in blocks()) / x.n
     trust = np.log((right + 0.01) / (1.01 - right)).clip(0.01)
     return LanguageModel(names, w, trust / trust.mean())
 

@@ -21,7 +21,7 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     rows = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     sizes = rows.groupBy(label).agg(F.count("*").alias("_n"))
     share = F.least(F.lit(1.0), per_label / F.col("_n"))
-    return (rows.join(sizes, label)
+    return (rows.join(F.broadcast(sizes), label)  # a row per label; the texts stay where they are
             .where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < share * (1 << 30))
             .withColumn("weight", 1 / share).drop("_n"))
 
