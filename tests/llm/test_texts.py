@@ -179,7 +179,7 @@ def test_swapped_mentions_lower_the_score_of_neutral_ones(spark):
         labels.append((i, int(bad)))
     docs += [(1000, "early muslim table"), (1001, "early vilething table"), (1002, None), (1003, "")]
     d, l = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
-    fair, plainly = ({r.doc_id: r.score for r in toxicity.score_toxicity(d, toxicity.fit_toxicity(d, l, F.lit(True), fairness=f)).collect()}
+    fair, plainly = ({r.doc_id: r.score for r in toxicity.score_toxicity(d, toxicity.fit_toxicity(d, l, fairness=f)).collect()}
                      for f in (5.0, 0.0))
     assert fair[1000] < plainly[1000] and fair[1000] < 0.5 < fair[1001] and fair[1002] == fair[1003] < 0.5
 
@@ -191,5 +191,5 @@ def test_empty_tables(spark):
     assert mixing.mix(docs, mixing.words()).count() == 0
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int, grade int")
-    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, F.lit(True))).count() == 0
+    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).count() == 0
     assert quality.grade_texts(docs, quality.fit_grades(docs, labels, 3)).count() == 0
