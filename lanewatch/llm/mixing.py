@@ -52,17 +52,34 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, most:
     """``docs`` with ``source_size``, ``target`` and ``copies``, the number of times to take each.
 
     A source is taken at the rate target / size: every document as often as the whole part
-    of the rate, and once more with the chance of its fraction, decided by a hash of its id,
-    so that reruns agree. Rows with equal ids are decided alike. Empty documents are copied
-    at the rate of their source; a source without any word is taken once.
+    of the rate, and once more with the chance of its fraction. The fractions are added up
+    along the source's documents in order of size, from a start hashed from the source's name,
+    and whoever completes a whole number gets the copy. So documents of every size are taken in
+    proportion, and the source comes close to its target, by less than its largest document or so.
+
+    Reruns agree. NULL and empty texts are copied at the rate of their source; a source without
+    any word is taken once. Repeated rows count each time. Columns of ``docs`` that are named
+    like a new one are replaced. An empty table gives an empty result.
     """
-    targets = source_targets(docs, size, weights, most, source)
+    new = ("source_size", "target", "copies")
+    row = F.struct(*[c for c in docs.columns if c.lower() not in new]).alias("row")
+    order = ["_source", "_size", "_hash"]
+    ranged = materialize(
+        docs.select(row, F.col(source).alias("_source"), size.alias("_size"), F.xxhash64(F.lit(seed), id_col).alias("_hash"))
+        .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    targets = source_targets(ranged, F.col("_size"), weights, most, "_source").withColumnRenamed("_source", "_name")
+    # Ids run on within a range of the order; a document's place also counts the ranges before.
+    part = F.shiftright("_at", 33)
+    before = F.sum("_n").over(Window.partitionBy("_name").orderBy("_range")) - F.col("_n")
+    ranges = (ranged.groupBy(F.col("_source").alias("_own"), part.alias("_range")).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+              .join(targets, F.col("_own").eqNullSafe(F.col("_name")))
+              .select("_name", "_range", (F.col("_first") - before).alias("_zero"), "source_size", "target"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    chance = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 53)) / float(1 << 53)
-    copies = F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)
-    kept = [docs[c] for c in docs.columns]
-    return (docs.join(targets, docs[source].eqNullSafe(targets["_source"]), "left")
-            .select(*kept, targets["source_size"], targets["target"], copies.cast("int").alias("copies")))
+    start = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 30)) / float(1 << 30)
+    upto = lambda n: F.floor(n * (rate - F.floor(rate)) + start)
+    at = F.col("_at") - F.col("_zero")
+    return (ranged.join(ranges, (part == F.col("_range")) & F.col("_source").eqNullSafe(F.col("_name")))
+            .select("row.*", "source_size", "target", (F.floor(rate) + upto(at + 1) - upto(at)).cast("int").alias("copies")))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
