@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ from lanewatch.session import materialize, work_folder
 CHUNK = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "<urn:page:{}>"
+PAGE = re.compile(r"<urn:page:(-?\d+)>")
 
 
 def write_archives(pages: DataFrame, folder: str, least_shared: int = 100, archive_bytes: int = 1 << 26) -> DataFrame:
@@ -109,10 +112,15 @@ def read_archive(raw: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Records of all archives in ``path``: ``page_id``, ``url``, ``record_type``, ``payload_bytes``,
-    ``payload_digest``, ``refers_to`` and ``payload`` (NULL for a revisit).
-
-    The size and digest of a revisit are those of the full page it stands for.
+    """Records of all archives in ``path``, of any kind and from any writer: ``record_id``, ``page_id``,
+    ``url``, ``record_type``, ``payload_bytes``, ``payload_digest``, ``refers_to`` and ``payload`` (NULL
+    for a revisit).
+
+    ``page_id`` and ``refers_to`` are NULL where a record is not named after a page. The payload of an
+    HTTP response is its body, that of other records their whole block. ``payload_digest`` is the SHA-256
+    in hexadecimal digits; the size and digest of a revisit are those that it gives for the page it stands
+    for, and NULL where it gives none of that kind. Other columns of ``archives`` are ignored; without
+    archives there are no records.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -130,7 +138,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     # One archive per partition: they are large, and their list is short.
     spread = archives.select("path").repartition(max(1, archives.count()))
-    return spread.mapInArrow(run, "page_id long, url string, record_type string, payload_bytes long, "
+    return spread.mapInArrow(run, "record_id string, page_id long, url string, record_type string, payload_bytes long, "
                                   "payload_digest string, refers_to long, payload binary")
 
 
@@ -148,25 +156,39 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _verify(headers: dict[str, str], name: str, data: bytes) -> None:
+    """Check a digest, written as ``algorithm:value`` in hexadecimal or base-32 digits.
+
+    A digest by an algorithm that Python does not know cannot be checked and passes.
+    """
     kind, _, digest = headers.get(name, "").partition(":")
-    if digest and hashlib.new(kind, data).hexdigest() != digest:
-        raise ValueError(f"{name} of record {headers.get('warc-record-id')} does not fit")
+    kind = kind.strip().lower().replace("sha-", "sha")
+    if digest and kind in hashlib.algorithms_guaranteed and not kind.startswith("shake"):
+        own = hashlib.new(kind, data).digest()
+        if digest.strip().lower() != own.hex() and digest.strip().upper().rstrip("=") != base64.b32encode(own).decode().rstrip("="):
+            raise ValueError(f"{name} of record {headers.get('warc-record-id')} does not fit")
 
 
 def _page(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    found = PAGE.fullmatch(urn or "")
+    return int(found[1]) if found else None
 
 
 def _row(headers: dict[str, str], block: bytes) -> tuple:
-    http, _, payload = block.partition(b"\r\n\r\n")
-    full = headers["warc-type"] == "response"
-    size = next(int(line.partition(b":")[2]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    return (_page(headers["warc-record-id"]), headers["warc-target-uri"], headers["warc-type"], size,
-            headers["warc-payload-digest"].partition(":")[2], _page(headers.get("warc-refers-to")), payload if full else None)
+    kind, payload, size = headers.get("warc-type"), block, None
+    digest = headers.get("warc-payload-digest", "").removeprefix("sha256:").lower()
+    if headers.get("content-type", "").replace(" ", "").startswith("application/http") and kind in ("response", "revisit"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        size = next((int(v) for k, _, v in (line.partition(b":") for line in http.split(b"\r\n"))
+                     if k.strip().lower() == b"content-length" and v.strip().isdigit()), None)
+    if kind != "revisit":
+        size = len(payload)
+    if not re.fullmatch("[0-9a-f]{64}", digest):
+        digest = None if kind == "revisit" else hashlib.sha256(payload).hexdigest()
+    return (headers.get("warc-record-id"), _page(headers.get("warc-record-id")), headers.get("warc-target-uri"), kind, size, digest,
+            _page(headers.get("warc-refers-to")), None if kind == "revisit" else payload)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    names = ["record_id", "page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
