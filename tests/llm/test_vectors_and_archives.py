@@ -1,5 +1,6 @@
 """Near-duplicate vectors against brute force, and archives against the pages they were made from."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -25,6 +26,17 @@ def test_links_equal_brute_force(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_every_length_is_compared_with_itself(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 16)))]
+    rows += [(100 + i, [1.0, 2.0, 3.0, 4.0]) for i in range(5)]
+    rows += [(200, [1e-200, 2e-200, 3e-200]), (201, [1e200, 2e200, 3e200]), (202, [-1.0, -2.0, -3.0]), (300, [5.0]), (301, [7.0])]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<double>, x int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(docs).collect()}
+    assert [got[100 + i] for i in range(5)] == [(4, 100)] * 5
+    assert (got[200], got[201], got[202], got[300], got[301]) == ((1, 200), (1, 200), (0, 202), (1, 300), (1, 300))
+
+
 def test_links_near_the_threshold_are_found(spark):
     rng = np.random.default_rng(7)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
@@ -61,3 +73,27 @@ def test_damaged_archives_are_refused():
     for bad in (gzip.compress(good.replace(b"body", b"bode")), gzip.compress(good)[:-12], gzip.compress(good[:-3])):
         with pytest.raises(ValueError):
             list(warc.read_archive(io.BytesIO(bad)))
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    body = b"<p>text</p>"
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(kind, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *more, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n")
+
+    is_http = "Content-Type: application/http; msgtype=response"
+    data = [record("warcinfo", b"software: made up\r\n", "Content-Type: application/warc-fields"), record("request", b"GET / HTTP/1.1\r\n\r\n"),
+            record("response", http, is_http, "WARC-Target-URI: http://a/", f"WARC-Payload-Digest: sha1:{digest}"),
+            record("revisit", http[:-len(body)], is_http, f"WARC-Payload-Digest: sha1:{digest}"), record("metadata", b"", "WARC-Block-Digest: other:x")]
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(b"".join(data))
+    got = {r.record_type: r for r in warc.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()}
+    assert set(got) == {"warcinfo", "request", "response", "revisit", "metadata"} and {r.page_id for r in got.values()} == {None}
+    assert (bytes(got["response"].payload), got["response"].payload_digest) == (body, hashlib.sha256(body).hexdigest())
+    assert (got["revisit"].payload, got["revisit"].payload_digest, got["metadata"].payload_bytes) == (None, None, 0)
+    with pytest.raises(ValueError):
+        wrong = record("response", http + b"!", is_http, f"WARC-Payload-Digest: sha1:{digest}")
+        list(warc.read_archive(io.BytesIO(wrong)))
