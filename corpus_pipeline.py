@@ -46,8 +46,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until every source has its share; ``copy`` counts repeats from 1."""
-    mixed = mix(docs, words()).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    whole = F.struct(*[c for c in docs.columns if c.lower() != "copy"]).alias("whole")
+    mixed = mix(docs.select(whole, "doc_id", "source", "text"), words()).where("copies > 0")
+    return mixed.select("whole.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
