@@ -16,6 +16,7 @@ from lanewatch.session import materialize
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 BLANK_LINES = r"\n[ \t\r]*\n"
+STRETCH = 256  # words of a long block that are looked at together; notices are much shorter
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -27,10 +28,12 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     ``last_word`` (smallest and largest word at which one starts, else NULL), ``base_labels``,
     ``labels`` (also those of the templates) and ``score``: 1 with a phrase, else the largest
     share of a template's words that one block of the text holds, if it reaches ``threshold``,
-    else 0. Blocks end at blank lines; for a template with blank lines of its own, as many more
-    neighbouring blocks count as one. If a template has all words of another and some more, those
+    else 0. Blocks end at blank lines, and long ones are cut into overlapping stretches of ``STRETCH``
+    words, so that words scattered over a text make no notice; for a template with blank lines of its
+    own, as many more neighbouring blocks count as one. If a template has all words of another and some more, those
     must stand in the block, and the other is then not found there. NULL and empty texts have no words. Every input row
-    gives one row, repeated ones too; rows without an id are told apart as well.
+    gives one row, repeated ones too; rows without an id are told apart as well. Other columns are
+    ignored; an empty table gives an empty result.
 
     The join is exact. Template words are ordered by how many texts hold them, rarest first;
     a block that reaches the threshold must hold one of the first few (prefix filter), be
@@ -47,7 +50,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         docs.select(F.col(id_col).alias("doc_id"), blocks.alias("blocks"))
         .select("doc_id", "blocks", F.flatten("blocks").alias("words"))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), F.array(*places).alias("places"),
-                F.transform("blocks", lambda b: F.array_intersect(b, known)).alias("held"))
+                F.flatten(F.transform("blocks", lambda b: _stretches(b, known))).alias("held"))
         .withColumn("row", F.monotonically_increasing_id()))
     common = {r.word: r.n for r in found.select(F.explode(F.array_distinct(F.flatten("held"))).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")).collect()}  # at most the words of the templates
@@ -63,6 +66,13 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
 
 
+def _stretches(block: Column, known: Column) -> Column:
+    """The known words of every stretch of a block; each half of a stretch is shared with a neighbour."""
+    half = STRETCH // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.size(block) - half, F.lit(1)), F.lit(half))
+    return F.transform(starts, lambda i: F.array_intersect(F.slice(block, i, STRETCH), known))
+
+
 def _similar_blocks(found: DataFrame, sets: list[tuple[str, set, int]], order: list[str], threshold: float) -> DataFrame:
     """Per ``row``: labels of the templates that a block holds, and the largest share held."""
     rank = {w: i for i, w in enumerate(order)}

@@ -128,6 +128,20 @@ def test_licenses(spark):
     assert got[4].n_words == got[5].n_words == 0 and got[6].base_labels == "gpl"
 
 
+def test_scattered_words_make_no_notice(spark):
+    rng = random.Random(4)
+    notices = dict(licenses.TEMPLATES)
+    scattered = []
+    for label in ("mit", "isc", "gpl", "cc-by"):
+        words = notices[label].split()
+        rng.shuffle(words)
+        scattered.append((len(scattered), " ".join(w + " filler" * 200 for w in words)))
+    # A whole notice is found wherever it stands in a long block.
+    within = [(10 + k, "filler " * n + notices["mit"] + " filler" * 300) for k, n in enumerate((0, 100, 127, 128, 200, 255, 900))]
+    got = licenses.find_licenses(spark.createDataFrame(scattered + within, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {**{i: "" for i, _ in scattered}, **{i: "mit" for i, _ in within}}
+
+
 def test_license_notices_in_their_usual_layout(spark):
     bsd = """Copyright (c) 2020, Someone
 
