@@ -63,9 +63,11 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, most:
     """
     new = ("source_size", "target", "copies")
     row = F.struct(*[c for c in docs.columns if c.lower() not in new]).alias("row")
+    # Equal rows share a key; texts stay behind while their places are worked out.
+    key = F.xxhash64(*[f.name for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]).alias("_key")
     order = ["_source", "_size", "_hash"]
     ranged = materialize(
-        docs.select(row, F.col(source).alias("_source"), size.alias("_size"), F.xxhash64(F.lit(seed), id_col).alias("_hash"))
+        docs.select(key, F.col(source).alias("_source"), size.alias("_size"), F.xxhash64(F.lit(seed), id_col).alias("_hash"))
         .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
     targets = source_targets(ranged, F.col("_size"), weights, most, "_source").withColumnRenamed("_source", "_name")
     # Ids run on within a range of the order; a document's place also counts the ranges before.
@@ -78,8 +80,12 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, most:
     start = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 30)) / float(1 << 30)
     upto = lambda n: F.floor(n * (rate - F.floor(rate)) + start)
     at = F.col("_at") - F.col("_zero")
-    return (ranged.join(ranges, (part == F.col("_range")) & F.col("_source").eqNullSafe(F.col("_name")))
-            .select("row.*", "source_size", "target", (F.floor(rate) + upto(at + 1) - upto(at)).cast("int").alias("copies")))
+    copies = (F.floor(rate) + upto(at + 1) - upto(at)).cast("int").alias("copies")
+    placed = ranged.join(ranges, (part == F.col("_range")) & F.col("_source").eqNullSafe(F.col("_name")))
+    found = placed.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("source_size", "target", copies))).alias("_found"))
+    twin = F.row_number().over(Window.partitionBy("_key").orderBy("_key")) - 1
+    return (docs.select(row, key).withColumn("_twin", twin).join(found, "_key")
+            .select("row.*", F.get("_found", "_twin").alias("_own")).select("*", "_own.*").drop("_own"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
