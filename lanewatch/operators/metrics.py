@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewatch.session import materialize
+from lanewatch.operators.quantiles import running_sums
 
 N_CLASSES = 4
 ECE_BINS = 15
@@ -103,27 +103,19 @@ def quadratic_kappa(cm: DataFrame, group=("model", "task")) -> DataFrame:
     return s.select(*g, F.when(F.col("we") != 0, 1.0 - F.col("wo") / F.col("we")).alias("qwk"))
 
 
-def macro_auroc(sc: DataFrame, group=("model", "task"), rows_together: int = 1_000_000) -> DataFrame:
+def macro_auroc(sc: DataFrame, group=("model", "task")) -> DataFrame:
     """One-vs-rest AUROC per class, averaged; NULL when a class has no or all rows.
 
     AUC_k counts, for every score value, positives times negatives with a lower score
     plus half the negatives with the same score. Rows are first reduced to counts per
-    (group, class, score). These are cut by range into parts of about ``rows_together`` rows; the
-    negatives below a score are those of the parts before, and a running sum within its own.
+    (group, class, score).
     """
     gk = [*group, "k"]
-    counts = materialize(
-        sc.select(*group, "y", F.posexplode("proba").alias("k", "score")).groupBy(*gk, "score")
-        .agg(F.count_if(F.col("y") == F.col("k")).alias("pos"), F.count_if(F.col("y") != F.col("k")).alias("neg")))
-    ranged = materialize(counts.repartitionByRange(1 + counts.count() // rows_together, *gk, "score")
-                         .withColumn("part", F.spark_partition_id()))
-    before = F.sum("_n").over(Window.partitionBy(*gk).orderBy("part")) - F.col("_n")
-    parts = ranged.groupBy(*gk, "part").agg(F.sum("neg").alias("_n")).select(*gk, "part", before.alias("_before"))
-    within = F.sum("neg").over(Window.partitionBy(*gk, "part").orderBy("score")) - F.col("neg")
-    below = F.col("_within") + F.col("_before")
+    counts = (sc.select(*group, "y", F.posexplode("proba").alias("k", "score")).groupBy(*gk, "score")
+              .agg(F.count_if(F.col("y") == F.col("k")).alias("pos"), F.count_if(F.col("y") != F.col("k")).alias("neg")))
     auc = F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
-                 F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))) / F.sum("pos") / F.sum("neg"))
-    per_class = ranged.withColumn("_within", within).join(parts, [*gk, "part"]).groupBy(*gk).agg(auc.alias("auc"))
+                 F.sum(F.col("pos") * (F.col("neg_upto") - 0.5 * F.col("neg"))) / F.sum("pos") / F.sum("neg"))
+    per_class = running_sums(counts, gk, "score", ["neg"]).groupBy(*gk).agg(auc.alias("auc"))
     return per_class.groupBy(*group).agg(
         F.when((F.count(F.lit(1)) == N_CLASSES) & (F.count("auc") == N_CLASSES), F.avg("auc")).alias("auroc"))
 

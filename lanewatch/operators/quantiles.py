@@ -64,6 +64,21 @@ def first_reaching(per_value: DataFrame, group, value: str, targets: DataFrame)
     return found.select(*keys, F.col("_found").alias(value))
 
 
+def running_sums(rows: DataFrame, group, order: str, columns: list[str], rows_together: int = 1_000_000) -> DataFrame:
+    """Adds ``<column>_upto`` per group: the sum over all rows up to this one by ``order`` (distinct values).
+
+    The rows are cut by range into parts of about ``rows_together``. A sum is that of the parts before,
+    and a running one within its own, so that no task sorts a whole group.
+    """
+    g, rows = list(group), materialize(rows)
+    ranged = materialize(rows.repartitionByRange(1 + rows.count() // rows_together, *g, order).withColumn("_part", F.spark_partition_id()))
+    parts, inner = Window.partitionBy(*g).orderBy("_part"), Window.partitionBy(*g, "_part").orderBy(order)
+    before = ranged.groupBy(*g, "_part").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        *g, "_part", *[(F.sum(c).over(parts) - F.col(c)).alias(f"_{c}_before") for c in columns])
+    return (ranged.withColumns({f"_{c}_within": F.sum(c).over(inner) for c in columns}).join(before, [*g, "_part"])
+            .select(*rows.columns, *[(F.col(f"_{c}_within") + F.col(f"_{c}_before")).alias(f"{c}_upto") for c in columns]))
+
+
 def _wide(found: DataFrame, group: list[str], value: str, targets: int) -> DataFrame:
     """One column per target, named by its number."""
     return found.groupBy(*group).agg(*[F.max(F.when(F.col("_tid") == i, F.col(value))).alias(str(i)) for i in range(targets)])
