@@ -65,7 +65,8 @@ def materialize(df):
     Used where a stage feeds several branches of one plan: the branches then read the
     written rows (with column pruning and filter pushdown) instead of recomputing the
     stage, and a lost executor costs a re-read, not a recomputation from the raw tables.
-    The stage is computed once (an RDD checkpoint would compute it a second time).
+    The stage is computed once (an RDD checkpoint would compute it a second time). Its folder is
+    removed when the process ends.
     """
     return materialize_at(df)[0]
 
@@ -75,7 +76,7 @@ def materialize_at(df):
     spark = df.sparkSession
     path = work_folder(spark, "stage")
     df.write.mode("error").parquet(path)
-    _written.add(path)
+    _note(spark, path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
@@ -86,17 +87,29 @@ def materialize_sorted(df, *keys: str):
     path, name = work_folder(spark, "stage"), f"lanewatch_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
-    _written.add(path)
+    _note(spark, path)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the name only: the files stay, and the frame knows its buckets
     return table, path
 
 
+def _note(spark: SparkSession, path: str) -> None:
+    """Remember a stage folder just written; it is removed with the process, unless released before."""
+    target, files = _hadoop(spark, path)
+    files.deleteOnExit(target)
+    _written.add(path)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def release(spark: SparkSession, path: str) -> None:
-    """Remove a stage folder that ``materialize_at`` wrote in this process."""
+    """Remove a stage folder that was written in this process."""
     if path in _written:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        target, files = _hadoop(spark, path)
+        files.delete(target, True)
         _written.discard(path)
 
 
