@@ -5,6 +5,7 @@ import zlib
 
 import corpus_pipeline
 from lanewatch.llm import languages, mixing, toxicity
+from lanewatch.session import materialize
 
 WORDS = {"aa": "tak mol rin sut pel dor gam".split(), "bb": "ovi uel aio eua iou aeo uia".split()}
 
@@ -77,13 +78,14 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
     folder = tables(spark, tmp_path, documents=docs, labels=[(d[0], int(d[0] < 1000), 0) for d in good + poor], benchmark=[(1, item), (2, None)])
     frame = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "'kept' AS copies", "1 AS target", "'old' AS copy")
     for name, stage in corpus_pipeline.STAGES:
-        before, frame = frame, corpus_pipeline.materialize(stage(spark, frame, folder))
+        before, frame = frame, materialize(stage(spark, frame, folder))
         assert name == "mixing" or frame.columns == before.columns
     left = {r.doc_id for r in before.collect()}
     assert left & {d[0] for d in good} == {d[0] for d in good}
     assert not left & {d[0] for d in poor + copies + leak + odd}
     mixed = frame.collect()
     assert {r.copies for r in mixed} == {"kept"} and {r.copy for r in mixed} <= {1, 2, 3} and {r.doc_id for r in mixed} <= left
+    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} <= left
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, folder)
