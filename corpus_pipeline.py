@@ -16,7 +16,7 @@ from lanewatch.llm.languages import UNKNOWN, fit_languages, identify
 from lanewatch.llm.mixing import mix, words
 from lanewatch.llm.quality import fit_grades, grade_texts, label_grades
 from lanewatch.llm.simhash import near_duplicates
-from lanewatch.session import materialize
+from lanewatch.session import materialize_at, release
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of all documents; every stage is written to the shared folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """The training mix of all documents.
+
+    Every stage is written to the shared folder and replaces the one before it. The last one is
+    removed when the process ends, so write the result to where it shall stay.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, written = materialize_at(stage(spark, docs, sf_dir))
+        if before:
+            release(spark, before)
+        before = written
     return docs
 
 
