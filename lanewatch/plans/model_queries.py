@@ -13,7 +13,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.operators import boosting, probit, shapley
@@ -301,13 +301,18 @@ def shap_importance(spark, folder) -> DataFrame:
     return shap_importance_of(shap_values(spark, folder))
 
 
+def _correlation(a: Column, b: Column) -> Column:
+    """NULL where one side never changes (``corr`` would divide by zero)."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 def shap_dependence_of(arrays: DataFrame) -> DataFrame:
     """Feature value against Shapley value per task, class and feature, with the other
     feature whose values correlate most (in absolute value) with this feature's Shapley
     values: the usual pick for colouring a dependence view."""
     others = arrays.select("task", "class", "shap", F.posexplode("x").alias("other", "value"))
     strength = others.groupBy("task", "class", "other").agg(
-        F.array(*[F.coalesce(F.abs(F.corr(F.col("shap")[i], "value")), F.lit(-1.0)) for i in range(N_FEATURES)]).alias("c"))
+        F.array(*[F.coalesce(F.abs(_correlation(F.col("shap")[i], F.col("value"))), F.lit(-1.0)) for i in range(N_FEATURES)]).alias("c"))
     names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
     best = (strength.select("task", "class", "other", F.posexplode("c").alias("i", "c")).where("i <> other")
             .groupBy("task", "class", "i").agg(F.max_by("other", F.struct("c", "other")).alias("other"))
