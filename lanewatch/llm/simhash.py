@@ -17,6 +17,7 @@ from lanewatch.llm.texts import map_texts
 from lanewatch.session import materialize
 
 BITS = 64
+MANY = 1000  # a fingerprint is common if more than one in so many texts has it
 
 
 def fingerprint(text: bytes, words: int, seed: int = 42) -> int:
@@ -157,13 +158,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, id_col:
     keep a NULL id. An empty table gives an empty result. Other columns are ignored.
     """
     marks = materialize(fingerprints(docs, words, id_col, text))
-    fps = materialize(marks.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    fps = materialize(marks.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     found = connected_components(near_links(fps, distance)).withColumnRenamed("node", "fp")
     linked = fps.join(found, "fp")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = (fps.join(linked.join(smallest, "component").select("fp", "component_id"), "fp", "left")
-              .select("fp", F.coalesce("component_id", "first_id").alias("component_id")))
-    return marks.join(groups, "fp").select("doc_id", fingerprint_text("fp").alias("fingerprint"), "component_id")
+              .select("fp", "n", F.coalesce("component_id", "first_id").alias("component_id")))
+    # Fingerprints that many texts share are few, fewer than MANY, and come to the texts instead.
+    common = F.broadcast(materialize(groups.where(F.col("n") > marks.count() / MANY)))
+    found = marks.join(common, "fp").unionByName(marks.join(common, "fp", "left_anti").join(groups, "fp"))
+    return found.select("doc_id", fingerprint_text("fp").alias("fingerprint"), "component_id")
 
 
 def fingerprint_text(fp: str) -> Column:
