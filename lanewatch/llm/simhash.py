@@ -104,13 +104,14 @@ def estimated_work(fps: DataFrame, parts: list[list[int]], distance: int, sample
     """
     n = fps.count()
     rows = fps.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(sample).collect()
-    x = _bits(np.array([r.fp for r in rows], dtype=np.int64)).astype(np.float32)
+    x = np.array([r.fp for r in rows], dtype=np.int64)
     out = []
     for p in parts:
-        s = x[:, p]
-        apart = s @ (1 - s).T
-        apart = np.rint(apart + apart.T)
-        near = [(np.count_nonzero(apart <= t) - len(s)) / max(len(s) * (len(s) - 1), 1) for t in range(distance + 1)]
+        s = x & _signed(sum(1 << b for b in p))
+        pairs = np.zeros(BITS + 1, np.int64)  # by the number of bits in which they differ
+        for lo in range(0, len(s), 64):  # all pairs at once would take hundreds of megabytes
+            pairs += np.bincount(np.bitwise_count(s[lo:lo + 64, None] ^ s).ravel(), minlength=BITS + 1)
+        near = (np.cumsum(pairs) - len(s)) / max(len(s) * (len(s) - 1), 1)
         row = [0.0]
         for t in range(distance + 1):
             variants = sum(comb(len(p), j) for j in range(t + 1))

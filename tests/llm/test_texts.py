@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -51,6 +52,23 @@ def test_thresholds_still_find_every_pair():
     assert sum(chosen) == 3 - 2 + 1
 
 
+def test_estimating_the_search_takes_little_memory(spark):
+    rng = random.Random(5)
+    fps = [rng.getrandbits(63) for _ in range(4096)]
+    half = list(range(32))
+    tracemalloc.start()
+    work = simhash.estimated_work(spark.createDataFrame([(f,) for f in fps], "fp long"), [half, list(range(32, 64))], 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert work[0][1] == pytest.approx(4096 + 4096 ** 2 / 2 * max(_agreeing(fps), 1 / 2 ** 32))
+
+
+def _agreeing(fps):
+    """The share of pairs of numbers whose lower halves are equal."""
+    return sum(n * (n - 1) for n in Counter(f & 0xFFFFFFFF for f in fps).values()) / (len(fps) * (len(fps) - 1))
+
+
 def test_language_model_counts(spark, rows):
     learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     got = interpolated_lm.score_texts(spark.createDataFrame(rows, DOCS), learn).collect()
