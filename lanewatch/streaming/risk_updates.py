@@ -93,22 +93,24 @@ class TtcRiskStream:
         self.checkpoint = os.path.join(state_dir, "checkpoint")
 
     def source(self, tracks_path: str | None = None) -> DataFrame:
-        """Track files in arrival order, one file per micro-batch. A table stored as one
-        file is read through its folder with a file-name filter."""
+        """Track files as they arrive; all that a micro-batch finds are taken together, since each
+        micro-batch recomputes whole locations. A table stored as one file is read through its
+        folder with a file-name filter."""
         path = tracks_path or table_path(self.folder, "tracks")
-        reader = self.spark.readStream.schema(TRACKS_SCHEMA).option("maxFilesPerTrigger", 1)
+        reader = self.spark.readStream.schema(TRACKS_SCHEMA)
         if _is_dir(self.spark, path):
             return reader.parquet(path)
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(self.staged, f"batch={batch_id}"))
+        arrived = os.path.join(self.staged, f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(arrived)
         staged = spark.read.schema(TRACKS_SCHEMA).parquet(self.staged).select(*TRACKS_SCHEMA.fieldNames())
         recordings = read_table(spark, self.folder, "recordings")
         meta = read_table(spark, self.folder, "tracks_meta")
-        touched = batch.select("recordingId").distinct()
-        redo = locations_to_recompute(recordings, touched, staged.select("recordingId").distinct())
+        touched = spark.read.schema(TRACKS_SCHEMA).parquet(arrived).select("recordingId").distinct()
+        redo = materialize(locations_to_recompute(recordings, touched, staged.select("recordingId").distinct()))
         tables = TrajectoryTables(recordings.join(redo, "recordingId", "left_semi"),
                                   meta.join(redo, "recordingId", "left_semi"),
                                   staged.join(redo, "recordingId", "left_semi"))

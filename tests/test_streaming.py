@@ -35,12 +35,14 @@ def test_stream_over_files_arriving_in_parts(spark):
     tracks = read_table(spark, d, "tracks")
     incoming = os.path.join(work, "incoming")
     stream = R.TtcRiskStream(spark, d, os.path.join(work, "state"))
-    # The same rows arrive as files in three rounds; one file is one micro-batch.
+    # The same rows arrive as three files; two of them wait when the stream starts again.
     tracks.where(F.pmod(F.col("frame"), 3) == 0).coalesce(1).write.mode("append").parquet(incoming)
     stream.run(incoming).awaitTermination()
     for i in (1, 2):
         tracks.where(F.pmod(F.col("frame"), 3) == i).coalesce(1).write.mode("append").parquet(incoming)
-    stream.run(incoming).awaitTermination()
+    query = stream.run(incoming)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1  # what waits is worked on once
     assert _same(stream.table(), fq.lane_ttc_risk(spark, d))
 
 
