@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.llm.linear import WordWeights
-from lanewatch.session import materialize
+from lanewatch.session import materialize_at, release
 
 TERMS = 1 << 14
 STEP = 4  # words; windows start and end at multiples of it
@@ -30,7 +30,6 @@ WINDOWS = (12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
 RUN = 4  # words in a row that are looked up at most
 # Letters and digits; other ASCII signs end a word.
 LETTERS = bytes(c if c >= 128 or 97 <= c < 123 or 48 <= c < 58 else 32 for c in range(256))
-GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, near: float = 0.6, same: float = 0.8, reworded: float = 0.6,
@@ -62,31 +61,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, near: float = 0.6, same: float
     return out
 
 
-def latent_space(texts: DataFrame, rank: int, rest: int = 40, sample: int = 8000, powers: int = 2, seed: int = 5) -> np.ndarray:
+def latent_space(texts: DataFrame, rank: int, rest: int = 40, powers: int = 2, seed: int = 5) -> np.ndarray:
     """Weighted vector of every hashed term: ``rank`` latent values and ``rest`` sketched ones.
 
-    Inverse document frequencies and singular vectors are fitted on the passages of about
-    ``sample`` texts chosen by hash. They only steer which places are looked at: what counts as a
-    leak is decided word by word. Each round multiplies the passage matrix with a narrow random
+    Inverse document frequencies and singular vectors are fitted on the passages of all texts,
+    whose terms are written once. Each round multiplies the passage matrix with a narrow random
     basis in the tasks, and Spark sums what they found.
     """
-    share = sample / max(texts.count(), 1) * (1 << 30)
-    chosen = materialize(texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share).select("text"))
-    words = F.array_remove(F.split(F.col("text").cast("string"), GAPS), "")
-    terms = F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(TERMS)).cast("int")))
-    seen = {r.term: r["count"] for r in chosen.select(F.explode(F.concat(F.array(F.lit(TERMS)), terms)).alias("term"))
-            .groupBy("term").count().collect()}  # TERMS + 1 rows at most
+    hashed, written = materialize_at(texts.select("text").mapInArrow(_hash_terms, "terms binary"))
+    seen = {r.term: r.n for r in hashed.mapInArrow(_count_terms, "term int, n long")
+            .groupBy("term").agg(F.sum("n").alias("n")).collect()}  # TERMS + 1 rows at most
     total = seen.pop(TERMS, 0)
     idf = np.array([np.log((total + 1) / (seen.get(t, 0) + 1)) for t in range(TERMS)])
     rng = np.random.default_rng(seed)
     basis = np.linalg.qr(rng.normal(size=(TERMS, rank + 8)))[0]
     for left in range(powers, -1, -1):
         product = np.zeros_like(basis)
-        for r in (chosen.mapInArrow(_multiply(basis, idf), "part int, sums binary").groupBy("part")
+        for r in (hashed.mapInArrow(_multiply(basis, idf), "part int, sums binary").groupBy("part")
                   .applyInArrow(_add, "part int, sums binary").collect()):
             product[r.part * 256:(r.part + 1) * 256] = np.frombuffer(r.sums).reshape(256, -1)
         if left:
             basis = np.linalg.qr(product)[0]
+    release(texts.sparkSession, written)
     return term_vectors(basis, product, idf, rank, rest, rng)
 
 
@@ -278,19 +274,51 @@ def _window_sums(sums: list[np.ndarray], steps: int) -> np.ndarray:
     return out
 
 
+def _hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of every text, two bytes each."""
+    terms = WordWeights(_term)
+    for b in batches:
+        found = [array("H", map(terms.__getitem__, t.translate(LETTERS).split())).tobytes() for t in b.column(0).to_pylist()]
+        yield pa.RecordBatch.from_pydict({"terms": pa.array(found, pa.binary())})
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of this task's texts each term stands; the last row counts the texts."""
+    n = np.zeros(TERMS + 1, np.int64)
+    for b in batches:
+        for text in b.column(0).to_pylist():
+            n[np.unique(np.frombuffer(text, np.uint16))] += 1
+        n[TERMS] += b.num_rows
+    yield pa.RecordBatch.from_pydict({"term": pa.array(range(TERMS + 1), pa.int32()), "n": n})
+
+
 def _multiply(basis: np.ndarray, idf: np.ndarray):
     """This task's part of A'(A basis), A being its TF-IDF passages."""
-    weighted = idf[:, None] * basis
+    weighted, squares = idf[:, None] * basis, idf ** 2
+
+    def add(out: np.ndarray, texts: list[np.ndarray]) -> None:
+        at = np.concatenate(texts)
+        ends = np.cumsum([len(t) for t in texts])
+        cuts = np.concatenate([np.arange(end - len(t), end, PASSAGE) for t, end in zip(texts, ends)])
+        passages = np.add.reduceat(weighted[at], cuts) / np.maximum(np.add.reduceat(squares[at], cuts), 1e-9)[:, None]
+        passage = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(at))))
+        order = np.argsort(at, kind="stable")
+        terms, first = np.unique(at[order], return_index=True)
+        out[terms] += np.add.reduceat(passages[passage[order]], first)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros_like(basis)
         for b in batches:
+            texts, words = [], 0
             for text in b.column(0).to_pylist():
-                at = np.array([_term(w) for w in text.translate(LETTERS).split()], np.int64)
-                if len(at):
-                    cuts = np.arange(0, len(at), PASSAGE)
-                    passages = np.add.reduceat(weighted[at], cuts) / np.maximum(np.add.reduceat(idf[at] ** 2, cuts), 1e-9)[:, None]
-                    np.add.at(out, at, np.repeat(passages, np.diff(np.append(cuts, len(at))), axis=0))
+                for lo in range(0, len(text), 1 << 17):  # a very long text is added in pieces
+                    texts.append(np.frombuffer(text[lo:lo + (1 << 17)], np.uint16))
+                    words += len(texts[-1])
+                    if words >= 1 << 16:
+                        add(out, texts)
+                        texts, words = [], 0
+            if texts:
+                add(out, texts)
         out *= idf[:, None]
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(TERMS // 256), pa.int32()),
                                           "sums": [out[p * 256:(p + 1) * 256].tobytes() for p in range(TERMS // 256)]})

@@ -6,6 +6,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -216,6 +217,16 @@ def test_swapped_mentions_lower_the_score_of_neutral_ones(spark):
     assert fair[1000] < plainly[1000] and fair[1000] < 0.5 < fair[1001] and fair[1002] == fair[1003] < 0.5
 
 
+def test_term_weights_are_learned_from_every_text(spark):
+    n = 20_000
+    texts = spark.range(n).select(F.when(F.col("id") > 0, F.concat_ws(" ", F.lit("all"), F.concat(F.lit("w"), F.col("id") % 9)))
+                                  .otherwise("").cast("binary").alias("text"))
+    seen = Counter(t for i in range(1, n) for t in {decontamination._term(w) for w in (b"all", b"w%d" % (i % 9))})
+    got = np.linalg.norm(decontamination.latent_space(texts, 2), axis=1)
+    for term in range(decontamination.TERMS):
+        assert got[term] == pytest.approx(math.log((n + 1) / (seen[term] + 1)), rel=1e-4, abs=1e-6)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(docs).count() == interpolated_lm.score_texts(docs, F.lit(True)).count() == 0
