@@ -20,11 +20,15 @@ def conflict_episodes(frames: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> Data
 
     A frame without conflict ends the run; missing frames and lane changes do not.
     """
-    return placed_episodes(frames, p).drop("start_x")
+    return _episodes(frames, p)
 
 
 def placed_episodes(frames: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """``conflict_episodes`` with ``start_x``, where the follower was when each began."""
+    return _episodes(frames, p, F.min_by("x", "frame").alias("start_x"))
+
+
+def _episodes(frames: DataFrame, p: RiskParams, *more: Column) -> DataFrame:
     order = Window.partitionBy(*VEHICLE).orderBy("frame")
     # The leader of a conflict frame, else NULL: an episode begins where it changes.
     marked = frames.withColumn("leaderId", F.when(in_conflict(p), F.col("precedingId")))
@@ -32,7 +36,7 @@ def placed_episodes(frames: DataFrame, p: RiskParams = DEFAULT_PARAMS) -> DataFr
     return (marked.withColumn("_begins", begins.cast("int")).withColumn("_episode", F.sum("_begins").over(order))
             .where("leaderId IS NOT NULL").groupBy(*VEHICLE, "_episode")
             .agg(F.min("frame").alias("start_frame"), F.max("frame").alias("end_frame"), F.min("leaderId").alias("leaderId"),
-                 F.min_by("laneId", "frame").alias("laneId"), F.min_by("x", "frame").alias("start_x"), F.count("*").alias("n_frames"),
+                 F.min_by("laneId", "frame").alias("laneId"), *more, F.count("*").alias("n_frames"),
                  (F.count("*") / F.max("frameRate")).alias("conflict_time"), F.min("TTC").alias("min_ttc"),
                  F.max("DRAC").alias("max_drac"))
             .drop("_episode"))
