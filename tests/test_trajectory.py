@@ -3,6 +3,7 @@ repeated keys)."""
 
 from __future__ import annotations
 
+import re
 import struct
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, data_dir, duck
 from lanewatch.operators import kinematics as kin
 from lanewatch.operators import safety
+from lanewatch.operators.windows import FRAME_COLUMNS
 from lanewatch.plans import frame_queries as fq
 from lanewatch.plans.trajectory import TrajectoryPlan
 from lanewatch.sources.tables import TRACK_COLUMNS, TrajectoryTables
@@ -56,6 +58,19 @@ def test_leader_lookup_equals_join(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_risk_formulas_are_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, row by row."""
+    frames = TrajectoryPlan(TrajectoryTables.load(spark, data_dir("odd"))).frame_ssm.where("in_lanes").select(*FRAME_COLUMNS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frames.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_odd_tables_give_unique_window_keys(spark):
     risk = fq.lane_ttc_risk(spark, data_dir("odd"))
     n = risk.count()
