@@ -11,7 +11,6 @@ word by word, by the longest common subsequence and by the item's answer.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.llm.linear import WordWeights
 from lanewatch.session import materialize_at, release
 
 TERMS = 1 << 14
@@ -167,21 +165,22 @@ class _Search:
         return self.space[[_term(w) for w in words]].sum(axis=0)
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = WordWeights(_term)
         for b in batches:
-            ids, texts = b.column(0).to_pylist(), b.column(1).to_pylist()
-            found, docs, at, starts = [], [], array("H"), []
-            for i, text in zip(ids, texts):
-                words = text.translate(LETTERS).split()
-                docs.append((i, words))
-                starts.append(len(at))
-                at.extend(map(terms.__getitem__, words))
-                at.extend([TERMS] * (-len(words) % STEP))
-                if len(at) > 1 << 16:
-                    found += self._search(docs, np.array(at), starts)
-                    docs, at, starts = [], array("H"), []
-            if docs:
-                found += self._search(docs, np.array(at), starts)
+            ids, texts, found = b.column(0).to_pylist(), b.column(1).to_pylist(), []
+            if not texts:
+                continue
+            terms, sizes = map(np.concatenate, zip(*map(_terms, _blocks(texts))))
+            padded = sizes + -sizes % STEP
+            starts = np.cumsum(padded) - padded
+            at = np.full(padded.sum(), TERMS, np.uint16)
+            at[np.arange(len(terms)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)] = terms
+            first = words = 0
+            for end, n in enumerate(padded.tolist(), 1):
+                words += n
+                if words > 1 << 16 or end == len(texts):
+                    lo = starts[first]
+                    found += self._search(ids[first:end], texts[first:end], at[lo:lo + words], starts[first:end] - lo)
+                    first, words = end, 0
             if found:
                 cols = list(zip(*found))
                 yield pa.RecordBatch.from_arrays(
@@ -189,7 +188,7 @@ class _Search:
                      pa.array(cols[3], pa.float64()), pa.array(cols[4], pa.bool_())],
                     ["doc_id", "item_id", "cosine", "similarity", "answer_found"])
 
-    def _search(self, docs: list, at: np.ndarray, starts: list[int]) -> list[tuple]:
+    def _search(self, ids: list[int], texts: list[bytes], at: np.ndarray, starts: np.ndarray) -> list[tuple]:
         steps = sum(self.space.take(at[k::STEP], axis=0) for k in range(STEP))
         sums = [steps]  # of 1, 2, 4, ... steps from each step on
         candidates: dict[tuple[int, int], list] = {}
@@ -207,7 +206,7 @@ class _Search:
                     reach = max(size, len(self.items[item][1]))
                     candidates.setdefault((doc, item), []).append((-float(cosine[w, i]), place - starts[doc] - first, reach))
                     # A window near the end of a text may belong to the next one's beginning.
-                    if doc + 1 < len(docs) and place + size > starts[doc + 1]:
+                    if doc + 1 < len(texts) and place + size > starts[doc + 1]:
                         candidates.setdefault((doc + 1, item), []).append((-float(cosine[w, i]), -first, reach))
         for runs in self.runs:
             for place, item, begins in runs.find(at):
@@ -215,6 +214,7 @@ class _Search:
                 size = len(self.items[item][1])
                 candidates.setdefault((doc, item), []).extend((0.0, place - starts[doc] + b, size) for b in begins)
         out = []
+        split = {doc: texts[doc].translate(LETTERS).split() for doc in {doc for doc, _ in candidates}}
         for (doc, item), places in candidates.items():
             item_id, wanted, answer, masks = self.items[item]
             best = None
@@ -222,16 +222,16 @@ class _Search:
             grain = max(1, len(wanted) // 64)
             places = {place // grain: (cosine, place, size) for cosine, place, size in sorted(places, reverse=True)}
             for cosine, place, size in sorted(places.values()):
-                region = docs[doc][1][max(0, place - size // 2):max(0, place + size + size // 2)]
+                region = split[doc][max(0, place - size // 2):max(0, place + size + size // 2)]
                 if len(region) < min(self.same, self.reworded) * len(wanted):
                     continue
                 share = _common(masks, len(wanted), region) / len(wanted)
                 there = share >= self.reworded and _follows(answer, region)
                 if (share >= self.same or there) and (best is None or share > best[3]):
                     if not cosine:  # found by a run of words
-                        a, b = _unit(np.array([self._vector(wanted), self._vector(docs[doc][1][max(0, place):max(0, place) + size])]))
+                        a, b = _unit(np.array([self._vector(wanted), self._vector(split[doc][max(0, place):max(0, place) + size])]))
                         cosine = -float(a @ b)
-                    best = (docs[doc][0], item_id, -cosine, share, there)
+                    best = (ids[doc], item_id, -cosine, share, there)
                 if share == 1:
                     break
             if best:
@@ -249,10 +249,62 @@ def _lower(text: str) -> Column:
 
 
 def _term(word: bytes) -> int:
-    """The hash that Spark's ``xxhash64`` gives, so that terms can be counted without Python."""
     return xxhash.xxh64_intdigest(word, 42) % TERMS
 
 
+def _blocks(texts: list[bytes], size: int = 1 << 19) -> Iterator[list[bytes]]:
+    """The texts in groups of about ``size`` bytes."""
+    group = np.cumsum([0, *map(len, texts)])[:-1] // size
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    return (texts[lo:hi] for lo, hi in zip(cuts, cuts[1:]) if lo < hi)
+
+
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``_term`` of every word of the texts, and how many words each text has.
+
+    Words of one length are hashed together, by the steps of XXH64 for short input.
+    """
+    joined = b" ".join([b"", *texts, bytes(8)]).translate(LETTERS)
+    edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != 32)) + 1
+    begins, lengths = edges[::2], edges[1::2] - edges[::2]
+    out = np.empty(len(begins), np.uint16)
+    for length in np.flatnonzero(np.bincount(lengths)).tolist():
+        which = np.flatnonzero(lengths == length)
+        at = begins[which]
+        if length < 32:
+            out[which] = _hash(joined, at, length) % np.uint64(TERMS)
+        else:
+            out[which] = [_term(joined[k:k + length]) for k in at.tolist()]
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return out, np.diff(np.searchsorted(begins, ends, side="right"), prepend=0)
+
+
+def _hash(data: bytes, at: np.ndarray, length: int) -> np.ndarray:
+    """XXH64 with seed 42 of the ``length`` bytes, fewer than 32, from each place on."""
+    a, b, c, d, e = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                            0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def read(kind: str, k: int) -> np.ndarray:
+        width = np.dtype(kind).itemsize
+        return np.ndarray(len(data) - width + 1, kind, data, strides=(1,))[at + k].astype(np.uint64)
+
+    def turn(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+    h, k = np.full(len(at), 42 + int(e) + length, np.uint64), 0
+    while k + 8 <= length:
+        h = turn(h ^ turn(read("<u8", k) * b, 31) * a, 27) * a + d
+        k += 8
+    if k + 4 <= length:
+        h = turn(h ^ read("<u4", k) * a, 23) * b + c
+        k += 4
+    for k in range(k, length):
+        h = turn(h ^ read("u1", k) * e, 11) * a
+    h = (h ^ h >> np.uint64(33)) * b
+    h = (h ^ h >> np.uint64(29)) * c
+    return h ^ h >> np.uint64(32)
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
 
@@ -276,9 +328,11 @@ def _window_sums(sums: list[np.ndarray], steps: int) -> np.ndarray:
 
 def _hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The terms of every text, two bytes each."""
-    terms = WordWeights(_term)
     for b in batches:
-        found = [array("H", map(terms.__getitem__, t.translate(LETTERS).split())).tobytes() for t in b.column(0).to_pylist()]
+        found = []
+        for texts in _blocks(b.column(0).to_pylist()):
+            terms, sizes = _terms(texts)
+            found += [t.tobytes() for t in np.split(terms, np.cumsum(sizes)[:-1])]
         yield pa.RecordBatch.from_pydict({"terms": pa.array(found, pa.binary())})
 
 
@@ -294,20 +348,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _multiply(basis: np.ndarray, idf: np.ndarray):
     """This task's part of A'(A basis), A being its TF-IDF passages."""
-    weighted, squares = idf[:, None] * basis, idf ** 2
+    weighted, squares = np.ascontiguousarray((idf[:, None] * basis).T), idf ** 2  # sums run along the memory
 
     def add(out: np.ndarray, texts: list[np.ndarray]) -> None:
-        at = np.concatenate(texts)
+        at = np.concatenate(texts).astype(np.intp)
         ends = np.cumsum([len(t) for t in texts])
         cuts = np.concatenate([np.arange(end - len(t), end, PASSAGE) for t, end in zip(texts, ends)])
-        passages = np.add.reduceat(weighted[at], cuts) / np.maximum(np.add.reduceat(squares[at], cuts), 1e-9)[:, None]
+        scale = np.maximum(np.add.reduceat(squares.take(at), cuts), 1e-9)
         passage = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(at))))
-        order = np.argsort(at, kind="stable")
-        terms, first = np.unique(at[order], return_index=True)
-        out[terms] += np.add.reduceat(passages[passage[order]], first)
+        for total, column in zip(out, weighted):
+            sums = np.add.reduceat(column.take(at), cuts) / scale
+            total += np.bincount(at, sums.take(passage), TERMS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros_like(basis)
+        out = np.zeros_like(weighted)
         for b in batches:
             texts, words = [], 0
             for text in b.column(0).to_pylist():
@@ -319,7 +373,7 @@ def _multiply(basis: np.ndarray, idf: np.ndarray):
                         texts, words = [], 0
             if texts:
                 add(out, texts)
-        out *= idf[:, None]
+        out = idf[:, None] * out.T
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(TERMS // 256), pa.int32()),
                                           "sums": [out[p * 256:(p + 1) * 256].tobytes() for p in range(TERMS // 256)]})
     return run

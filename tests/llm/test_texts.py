@@ -236,3 +236,11 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, grade int")
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).count() == 0
     assert quality.grade_texts(docs, quality.fit_grades(docs, labels, 3)).count() == 0
+
+
+def test_words_of_many_texts_are_hashed_at_once():
+    texts = [b"", b"a", b" ,", b" ".join(b"q" * k for k in range(1, 70)), "\u00e9t\u00e9 \u4e2d\u6587,x".encode(), b"\0ab\0", b""]
+    terms, sizes = decontamination._terms(texts)
+    words = [t.translate(decontamination.LETTERS).split() for t in texts]
+    assert sizes.tolist() == [len(w) for w in words]
+    assert terms.tolist() == [decontamination._term(w) for text in words for w in text]
