@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass hangs every neighbour of a node on the smallest node around it, first for the
     larger neighbours and then for the smaller ones, until only stars are left. A pass is a
     few joins over the remaining links, and its result is written to the shared folder, so
-    neither links nor components ever meet in one task or on the driver.
+    neither links nor components ever meet in one task or on the driver: however small Spark
+    takes a side of a join to be, it is merged and not broadcast.
     """
     spark = links.sparkSession
     up = (links.where(F.col("a") != F.col("b"))
@@ -28,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         around = up.unionByName(up.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = around.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = (around.where("v > u").join(smallest, "u")
+        large = (around.where("v > u").join(smallest.hint("merge"), "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = (large.join(smallest.hint("merge"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
         nxt, nxt_path = materialize_at(small)
         release(spark, path)

@@ -55,7 +55,7 @@ def _linked(good: DataFrame, width: int, cosine: float, bits: int, sample: int)
     equal = materialize(good.groupBy("x").agg(F.min("row").alias("node"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
     n = equal.count()
     fit = equal.where(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < sample / max(n, 1) * (1 << 30)).select("x").toArrow()
-    known = np.array(fit["x"].to_pylist(), float).reshape(fit.num_rows, width)
+    known = fit["x"].combine_chunks().flatten().to_numpy().reshape(fit.num_rows, width)
     coded = materialize(equal.select("node", "copies", "x").mapInArrow(
         _encode([quantiser(known, bits, seed=3 + k) for k in range(ROTATIONS)]),
         "node long, copies long, x array<double>, codes array<long>"))
@@ -66,12 +66,14 @@ def _linked(good: DataFrame, width: int, cosine: float, bits: int, sample: int)
         .applyInArrow(_compare(cosine, k, _masks(bits), reach), "node long, links long, other long") for k in range(ROTATIONS)]))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     found = connected_components(compared.where("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    linked = equal.join(found, "node")
+    # Merged, not broadcast: these tables grow with the vectors and would pass through the driver.
+    linked = equal.select("node", "first_id").join(found.hint("merge"), "node")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = (equal.join(links, "node", "left").join(linked.join(smallest, "component").select("node", "component_id"), "node", "left")
+    ids = linked.join(smallest.hint("merge"), "component").select("node", "component_id")
+    groups = (equal.join(links.hint("merge"), "node", "left").join(ids.hint("merge"), "node", "left")
               .select("x", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component_id", "first_id").alias("component_id")))
-    return good.join(groups, "x").select("vec_id", "n_links", "component_id")
+    return good.join(groups.hint("merge"), "x").select("vec_id", "n_links", "component_id")
 
 
 def _reach(cosine: float, bits: int) -> int:
@@ -130,7 +132,7 @@ def _units(coded: DataFrame, bits: int, reach: int) -> DataFrame:
     apart = F.col("code").bitwiseXOR(F.col("code2"))
     first = F.coalesce(*[F.when(apart.bitwiseAND(F.lit(m)) == 0, k) for k, m in enumerate(masks)])
     other = tables.select(F.col("code").alias("code2"), F.col("n").alias("n2"), F.col("blocks").alias("blocks2"), "k", "v")
-    pairs = (tables.join(other, ["k", "v"]).where((F.col("code") < F.col("code2")) & (F.bit_count(apart) <= reach) & (first == F.col("k")))
+    pairs = (tables.join(other.hint("merge"), ["k", "v"]).where((F.col("code") < F.col("code2")) & (F.bit_count(apart) <= reach) & (first == F.col("k")))
              .select("code", "n", "blocks", "code2", "n2", "blocks2"))  # once per pair
     pairs = materialize(pairs.unionByName(codes.where("n > 1").select("code", "n", "blocks", F.col("code").alias("code2"), F.col("n").alias("n2"),
                                                                       F.col("blocks").alias("blocks2"))))
@@ -142,9 +144,9 @@ def _units(coded: DataFrame, bits: int, reach: int) -> DataFrame:
         units.select("unit", F.lit(0).alias("side"), F.col("unit.code").alias("code"), F.col("unit.i").alias("block")),
         units.where("unit.code < unit.code2 OR unit.i < unit.j")
         .select("unit", F.lit(1).alias("side"), F.col("unit.code2").alias("code"), F.col("unit.j").alias("block"))])
-    blocked = coded.join(codes.select("code", "blocks"), "code").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    blocked = coded.join(codes.select("code", "blocks").hint("merge"), "code").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     return (slots.withColumn("lot", F.pmod(F.xxhash64("unit"), F.lit(lots))).withColumn("unit", F.xxhash64("unit", F.lit(1)))
-            .join(blocked, ["code", "block"]).select("lot", "unit", "side", "node", "copies", "x", "codes"))
+            .join(blocked.hint("merge"), ["code", "block"]).select("lot", "unit", "side", "node", "copies", "x", "codes"))
 
 
 def _compare(cosine: float, rotation: int, masks: list[int], reach: int):

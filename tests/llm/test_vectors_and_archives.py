@@ -26,6 +26,12 @@ def test_links_equal_brute_force(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_no_vectors_pass_through_the_driver(spark):
+    rows = [(i, [1.0, float(i % 3)]) for i in range(9)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_length_is_compared_with_itself(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 16)))]
