@@ -143,7 +143,7 @@ def near_links(fps: DataFrame, distance: int = 3, partitions: int = 2) -> DataFr
                                  F.explode(flips).alias("flip"))
                       .select("a", "k", F.col("own").bitwiseXOR(F.col("flip")).alias("v")))
     union = lambda frames: reduce(DataFrame.unionByName, frames)
-    return (union(probes).join(union(stored), ["k", "v"])
+    return (union(probes).join(union(stored).hint("merge"), ["k", "v"])
             .where((F.col("a") < F.col("b"))
                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
             .select("a", "b"))
@@ -161,13 +161,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, id_col:
     marks = materialize(fingerprints(docs, words, id_col, text))
     fps = materialize(marks.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     found = connected_components(near_links(fps, distance)).withColumnRenamed("node", "fp")
-    linked = fps.join(found, "fp")
+    # Merged, not broadcast: these tables grow with the texts and would pass through the driver.
+    linked = fps.join(found.hint("merge"), "fp")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = (fps.join(linked.join(smallest, "component").select("fp", "component_id"), "fp", "left")
+    groups = (fps.join(linked.join(smallest.hint("merge"), "component").select("fp", "component_id").hint("merge"), "fp", "left")
               .select("fp", "n", F.coalesce("component_id", "first_id").alias("component_id")))
     # Fingerprints that many texts share are few, fewer than MANY, and come to the texts instead.
     common = F.broadcast(materialize(groups.where(F.col("n") > marks.count() / MANY)))
-    found = marks.join(common, "fp").unionByName(marks.join(common, "fp", "left_anti").join(groups, "fp"))
+    found = marks.join(common, "fp").unionByName(marks.join(common, "fp", "left_anti").join(groups.hint("merge"), "fp"))
     return found.select("doc_id", fingerprint_text("fp").alias("fingerprint"), "component_id")
 
 

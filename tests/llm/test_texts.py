@@ -48,6 +48,12 @@ def test_simhash_groups_equal_brute_force(spark, rows):
         (r[0], f"{marks[r[0]]:016x}", group[r[0]]) for r in rows)
 
 
+def test_only_common_fingerprints_are_broadcast(spark):
+    groups = simhash.near_duplicates(spark.createDataFrame([(i, f"text {i % 5}") for i in range(9)], "doc_id long, text string"))
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == plan.count("BroadcastExchange") == 2
+
+
 def test_thresholds_still_find_every_pair():
     chosen = simhash.allocate([[0, 1, 5, 9, 500], [0, 100, 200, 300, 400]], 3)
     assert sum(chosen) == 3 - 2 + 1
