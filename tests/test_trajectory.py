@@ -34,6 +34,13 @@ def test_dedupe_keeps_one_row_per_vehicle_frame(spark):
     assert out[2]["n_rows"] == 2 and out[2]["conflict"] and out[2]["x"] == 10.8
 
 
+def test_partitions_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(kin, "ROWS_TOGETHER", 100)
+    rows = spark.range(3000).selectExpr("1L AS recordingId", "id % 50 AS id", "id AS frame")
+    parts = kin.by_vehicle(rows).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("id").alias("vehicles")).collect()
+    assert len(parts) > 8 and sum(r.n for r in parts) == 3000 and sum(r.vehicles for r in parts) == 50
+
+
 def test_smoothing_width_follows_frame_rate():
     assert kin.smoothing_width(25.0) == 11
     assert kin.smoothing_width(30.0) == 13
