@@ -65,6 +65,12 @@ def test_leader_lookup_equals_join(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_lane_tables_do_not_go_back_to_the_tracks(spark):
+    plan = TrajectoryPlan(TrajectoryTables.load(spark, data_dir("sf0.001")))
+    read = [f for lanes in (plan.lane_direction, plan.lane_orientation) for f in lanes.inputFiles()]
+    assert read and not any("/tracks.parquet" in f for f in read)
+
+
 def test_risk_formulas_are_compiled(spark, capsys):
     """The JVM interprets methods of more than 8,000 bytes, row by row."""
     frames = TrajectoryPlan(TrajectoryTables.load(spark, data_dir("odd"))).frame_ssm.where("in_lanes").select(*FRAME_COLUMNS)
