@@ -71,6 +71,18 @@ def test_lane_tables_do_not_go_back_to_the_tracks(spark):
     assert read and not any("/tracks.parquet" in f for f in read)
 
 
+def test_successive_frames_stay_together(spark):
+    """Else each task would hold a few frames of every lane window, and sums over them would not combine."""
+    frames = spark.range(2000).selectExpr("1L AS recordingId", "id % 2 AS id", "int(id / 2) AS frame", "2 AS laneId", "double(id) AS x", "1.0D AS xVelocity",
+                                          "4.0D AS veh_len", "1L AS precedingId", "0L AS leftPrecedingId", "0L AS rightPrecedingId")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = safety.attach_leaders(frames).select("frame", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(rows) == 2000 and len({(r.frame // safety.FRAMES_TOGETHER, r.part) for r in rows}) == 4
+
+
 def test_risk_formulas_are_compiled(spark, capsys):
     """The JVM interprets methods of more than 8,000 bytes, row by row."""
     frames = TrajectoryPlan(TrajectoryTables.load(spark, data_dir("odd"))).frame_ssm.where("in_lanes").select(*FRAME_COLUMNS)
